@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
 )
 
+_TYPES = {"string": StringType, "double": DoubleType, "int": IntegerType, "bigint": LongType, "date": DateType}
+
 
 def _schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+    """A nullable schema from ``'name type, ...'`` text, without a running session."""
+    fields = []
+    for item in ddl.split(","):
+        name, type_name = item.split()
+        fields.append(StructField(name, _TYPES[type_name](), True))
+    return StructType(fields)
 
 
 # Arrival records as delivered: 28 columns, numbers stored as doubles.
