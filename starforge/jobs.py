@@ -252,3 +252,35 @@ def arrivals_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def overstay_classifier(spark: SparkSession, root: str) -> DataFrame:
     return M.overstay_classifier(_star(spark, root).fact_immigration)
+
+
+# Sources, sinks and SQL ------------------------------------------------------------
+
+
+def scan_arrivals_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """The arrival Parquet files read with the declared 28-column schema."""
+    from starforge.sources.arrivals import read_arrivals_parquet
+    from starforge.sources.tables import table_path
+
+    return read_arrivals_parquet(spark, table_path(root, "arrivals"))
+
+
+def write_fact_partitioned(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Write the fact partitioned by year, month and port; rows per partition read back.
+
+    Without ``output_root`` the fact goes to a fresh folder under the
+    checkpoint root.
+    """
+    from starforge.session import scratch_path
+    from starforge.sinks import parquet as P
+
+    target = f"{(output_root or scratch_path(spark, 'star')).rstrip('/')}/fact_immigration"
+    P.write_fact_partitioned(_star(spark, root).fact_immigration, target)
+    return P.fact_partition_counts(spark, target)
+
+
+def sql_over_views(spark: SparkSession, root: str, sql: str | None = None) -> DataFrame:
+    """Answer analyst SQL over the star tables registered as temporary views."""
+    from starforge.plans.views import SAMPLE_ANALYST_SQL, run_sql
+
+    return run_sql(_star(spark, root), sql or SAMPLE_ANALYST_SQL)

@@ -38,8 +38,7 @@ def read_label_documents(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (``wholetext``), one task per file.
     """
     return (
-        spark.read.option("wholetext", True)
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(
             F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
             F.col("value").alias("text"),
