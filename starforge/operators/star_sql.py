@@ -19,7 +19,8 @@ _ARRIVAL_COLUMNS = (
 )
 
 
-def _sas_date(c: str) -> str:
+def sas_date_sql(c: str) -> str:
+    """A SAS day number decoded to a date, NULL when out of range, NaN or 0."""
     return (
         f"CASE WHEN {c} <> 0 AND NOT isnan({c}) AND {c} >= -715509 AND {c} < 2936550 "
         f"THEN DATE '1960-01-01' + CAST(floor({c}) AS INTEGER) END"
@@ -32,8 +33,8 @@ def _all_null(cols: str) -> str:
 
 _STAGED_SELECT = ", ".join(
     {
-        "arrdate": _sas_date("arrdate") + " AS arrdate",
-        "depdate": _sas_date("depdate") + " AS depdate",
+        "arrdate": sas_date_sql("arrdate") + " AS arrdate",
+        "depdate": sas_date_sql("depdate") + " AS depdate",
         "biryear": "CASE WHEN biryear BETWEEN 1900 AND 2016 THEN biryear END AS biryear",
     }.get(c.strip(), c.strip())
     for c in _ARRIVAL_COLUMNS.split(",")
@@ -49,6 +50,38 @@ _DEMOGRAPHIC_COLUMNS = (
     "foreign_born, average_household_size, state_code, race, count"
 )
 
+def fact_from(stage: str) -> str:
+    """The fact select over a staged-arrivals relation named ``stage``."""
+    return f"""    SELECT
+        TRY_CAST(trunc(s.cicid) AS BIGINT) AS cicid,
+        TRY_CAST(trunc(s.i94yr) AS INTEGER) AS entry_year,
+        TRY_CAST(trunc(s.i94mon) AS INTEGER) AS entry_month,
+        c.country_code AS origin_country_code,
+        p.port_code AS port_code,
+        s.arrdate AS arrival_date,
+        m.mode_id AS travel_mode_code,
+        st.state_code AS us_state_code,
+        s.depdate AS departure_date,
+        TRY_CAST(trunc(s.i94bir) AS INTEGER) AS age,
+        v.visa_type_id AS visa_type_code,
+        s.occup AS occupation,
+        s.gender AS gender,
+        TRY_CAST(trunc(s.biryear) AS INTEGER) AS birth_year,
+        CASE WHEN regexp_full_match(s.dtaddto, '[0-9]{{8}}') AND substr(s.dtaddto, 5, 4) <> '0000'
+             THEN CAST(try_strptime(s.dtaddto, '%m%d%Y') AS DATE) END AS entry_date,
+        s.airline AS airline,
+        TRY_CAST(trunc(s.admnum) AS BIGINT) AS admission_number,
+        s.fltno AS flight_number,
+        s.visatype AS visa_type
+    FROM {stage} s
+    JOIN dim_country c ON regexp_full_match(c.country_code, {_DECIMAL}) AND TRY_CAST(c.country_code AS DOUBLE) = s.i94res
+    JOIN dim_port p ON p.port_code = s.i94port
+    JOIN dim_state st ON st.state_code = s.i94addr
+    JOIN dim_visa v ON regexp_full_match(v.visa_type_id, {_DECIMAL}) AND TRY_CAST(v.visa_type_id AS DOUBLE) = s.i94visa
+    JOIN dim_travel_mode m ON regexp_full_match(m.mode_id, {_DECIMAL}) AND TRY_CAST(m.mode_id AS DOUBLE) = s.i94mode
+"""
+
+
 STAR_CTE = (
     LABEL_CODES_CTE
     + f""",
@@ -114,34 +147,7 @@ stage_arrivals AS (
     SELECT DISTINCT {_STAGED_SELECT} FROM arrivals WHERE NOT ({_all_null(_ARRIVAL_COLUMNS)})
 ),
 fact_immigration AS (
-    SELECT
-        TRY_CAST(trunc(s.cicid) AS BIGINT) AS cicid,
-        TRY_CAST(trunc(s.i94yr) AS INTEGER) AS entry_year,
-        TRY_CAST(trunc(s.i94mon) AS INTEGER) AS entry_month,
-        c.country_code AS origin_country_code,
-        p.port_code AS port_code,
-        s.arrdate AS arrival_date,
-        m.mode_id AS travel_mode_code,
-        st.state_code AS us_state_code,
-        s.depdate AS departure_date,
-        TRY_CAST(trunc(s.i94bir) AS INTEGER) AS age,
-        v.visa_type_id AS visa_type_code,
-        s.occup AS occupation,
-        s.gender AS gender,
-        TRY_CAST(trunc(s.biryear) AS INTEGER) AS birth_year,
-        CASE WHEN regexp_full_match(s.dtaddto, '[0-9]{{8}}') AND substr(s.dtaddto, 5, 4) <> '0000'
-             THEN CAST(try_strptime(s.dtaddto, '%m%d%Y') AS DATE) END AS entry_date,
-        s.airline AS airline,
-        TRY_CAST(trunc(s.admnum) AS BIGINT) AS admission_number,
-        s.fltno AS flight_number,
-        s.visatype AS visa_type
-    FROM stage_arrivals s
-    JOIN dim_country c ON regexp_full_match(c.country_code, {_DECIMAL}) AND TRY_CAST(c.country_code AS DOUBLE) = s.i94res
-    JOIN dim_port p ON p.port_code = s.i94port
-    JOIN dim_state st ON st.state_code = s.i94addr
-    JOIN dim_visa v ON regexp_full_match(v.visa_type_id, {_DECIMAL}) AND TRY_CAST(v.visa_type_id AS DOUBLE) = s.i94visa
-    JOIN dim_travel_mode m ON regexp_full_match(m.mode_id, {_DECIMAL}) AND TRY_CAST(m.mode_id AS DOUBLE) = s.i94mode
-)
+""" + fact_from("stage_arrivals") + """)
 """
 )
 
@@ -162,3 +168,10 @@ CITY_TOTALS = with_star("SELECT * FROM city_totals")
 DIM_CITY_DEMOGRAPHICS = with_star("SELECT * FROM dim_city_demographics")
 STAGE_ARRIVALS = with_star("SELECT * FROM stage_arrivals")
 FACT_IMMIGRATION = with_star("SELECT * FROM fact_immigration")
+
+# The arrival Parquet files as read: every stored row, values unchanged.
+SCAN_ARRIVALS = "SELECT * FROM arrivals"
+# Rows per written partition of the fact.
+FACT_PARTITION_ROWS = with_star(
+    "SELECT entry_year, entry_month, port_code, count(*) AS rows FROM fact_immigration GROUP BY ALL"
+)

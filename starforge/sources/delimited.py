@@ -24,7 +24,8 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
         .option("mode", "PERMISSIVE")
         .option("quote", "\u0000")
         .option("nullValue", "")
-        .option("emptyValue", None)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

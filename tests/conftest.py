@@ -30,7 +30,7 @@ def spark():
         master="local[4]",
         conf={
             "spark.sql.shuffle.partitions": "8",
-            "spark.ui.enabled": "false",
+            "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
         },
     )
