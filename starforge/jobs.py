@@ -223,6 +223,17 @@ def late_arrivals_report(spark: SparkSession, root: str, days: int = 14) -> Data
     return U.late_arrivals_report(_star(spark, root).staged_arrivals, days)
 
 
+def admitted_until_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Admitted-until texts per delivery month: dates, 'D/S', missing, invalid."""
+    return U.admitted_until_audit(_star(spark, root).staged_arrivals)
+
+
+def unmatched_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Demographic cities that the city join matches to no port."""
+    s = _star(spark, root)
+    return U.unmatched_cities(s.staged_demographics, s.dim_port)
+
+
 # Approximate answers, sampling and models ----------------------------------------
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions import decimal_value, number_text, yyyymmdd_date
+from starforge.functions import decimal_value, mmddyyyy_date, number_text, yyyymmdd_date
 from starforge.operators.cleansing import all_null
 from starforge.operators.facts import CodeDimensions
 from starforge.operators.joins import broadcast_bounded
@@ -142,3 +142,44 @@ def late_arrivals_report(staged: DataFrame, days: int = 14) -> DataFrame:
         F.sum(F.when(F.col("delay") > days, 1).otherwise(0)).cast("bigint").alias("late"),
         F.max("delay").cast("int").alias("max_delay"),
     )
+
+
+def admitted_until_audit(staged: DataFrame) -> DataFrame:
+    """Per delivery month: admitted-until texts that are dates, 'D/S', missing or invalid.
+
+    'D/S' (duration of status) has no end date; any other text that is not a
+    valid ``MMddyyyy`` date is invalid and leaves the fact's entry date empty.
+    """
+    text = F.col("dtaddto")
+    kind = (
+        F.when(text.isNull(), "missing")
+        .when(text == "D/S", "duration_of_status")
+        .when(mmddyyyy_date(text).isNotNull(), "valid_date")
+        .otherwise("invalid")
+    )
+    rows = staged.select(
+        F.col("i94yr").try_cast("int").alias("year"), F.col("i94mon").try_cast("int").alias("month"), kind.alias("kind")
+    ).where(F.col("year").isNotNull() & F.col("month").isNotNull())
+
+    def n(k: str):
+        return F.sum(F.when(F.col("kind") == k, 1).otherwise(0)).cast("bigint").alias(k)
+
+    return rows.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("records"), n("valid_date"), n("duration_of_status"), n("missing"), n("invalid")
+    )
+
+
+def unmatched_cities(staged_demographics: DataFrame, dim_port: DataFrame) -> DataFrame:
+    """Demographic cities that match no port city, with their summed totals.
+
+    Matching is the city-demographics join's: lower-cased city name and exact
+    state code. These are the cities that join drops.
+    """
+    from starforge.operators.dimensions import city_totals
+
+    totals = city_totals(staged_demographics)
+    ports = dim_port.select(F.lower("city_name").alias("_city"), F.col("state_code").alias("_state")).distinct()
+    missing = totals.join(
+        ports, (F.lower(totals["city"]) == ports["_city"]) & (totals["state_code"] == ports["_state"]), "left_anti"
+    )
+    return missing.select("city", "state_code", "total_population")

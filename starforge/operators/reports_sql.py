@@ -335,3 +335,26 @@ SELECT year, month, count(*) AS records, CAST(count(*) FILTER (WHERE delay > 14)
     max(delay) AS max_delay
 FROM delays WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month"""
 )
+
+ADMITTED_UNTIL_AUDIT = with_star(
+    """, kinds AS (
+    SELECT TRY_CAST(trunc(i94yr) AS INTEGER) AS year, TRY_CAST(trunc(i94mon) AS INTEGER) AS month,
+        CASE WHEN dtaddto IS NULL THEN 'missing'
+             WHEN dtaddto = 'D/S' THEN 'duration_of_status'
+             WHEN regexp_full_match(dtaddto, '[0-9]{8}') AND substr(dtaddto, 5, 4) <> '0000'
+                  AND try_strptime(dtaddto, '%m%d%Y') IS NOT NULL THEN 'valid_date'
+             ELSE 'invalid' END AS kind
+    FROM stage_arrivals
+)
+SELECT year, month, count(*) AS records,
+    CAST(count(*) FILTER (WHERE kind = 'valid_date') AS BIGINT) AS valid_date,
+    CAST(count(*) FILTER (WHERE kind = 'duration_of_status') AS BIGINT) AS duration_of_status,
+    CAST(count(*) FILTER (WHERE kind = 'missing') AS BIGINT) AS missing,
+    CAST(count(*) FILTER (WHERE kind = 'invalid') AS BIGINT) AS invalid
+FROM kinds WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month"""
+)
+
+UNMATCHED_CITIES = with_star(
+    """SELECT t.city, t.state_code, t.total_population FROM city_totals t
+WHERE NOT EXISTS (SELECT 1 FROM dim_port p WHERE lower(p.city_name) = lower(t.city) AND p.state_code = t.state_code)"""
+)

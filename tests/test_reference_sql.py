@@ -53,6 +53,8 @@ CASES = {
     "staging_row_audit": (jobs.staging_row_audit, R.STAGING_ROW_AUDIT),
     "repeat_admissions": (jobs.repeat_admissions, R.REPEAT_ADMISSIONS),
     "late_arrivals_report": (jobs.late_arrivals_report, R.LATE_ARRIVALS_REPORT),
+    "admitted_until_audit": (jobs.admitted_until_audit, R.ADMITTED_UNTIL_AUDIT),
+    "unmatched_cities": (jobs.unmatched_cities, R.UNMATCHED_CITIES),
 }
 
 
