@@ -154,7 +154,7 @@ def admitted_until_audit(staged: DataFrame) -> DataFrame:
     kind = (
         F.when(text.isNull(), "missing")
         .when(text == "D/S", "duration_of_status")
-        .when(mmddyyyy_date(text).isNotNull(), "valid_date")
+        .when(mmddyyyy_date("dtaddto").isNotNull(), "valid_date")
         .otherwise("invalid")
     )
     rows = staged.select(

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def all_null(columns: list[str]) -> Column:
     """True when every one of ``columns`` is NULL (NaN is a value, not NULL)."""
-    return reduce(lambda a, b: a & b, [F.col(c).isNull() for c in columns])
+    return F.expr(" AND ".join(f"`{c}` IS NULL" for c in columns))
 
 
 def drop_all_null(df: DataFrame) -> DataFrame:
@@ -37,4 +35,4 @@ def exclude_codes(df: DataFrame, column: str, sentinels: tuple[str, ...]) -> Dat
 
 def drop_null_any(df: DataFrame) -> DataFrame:
     """Drop rows with any NULL column."""
-    return df.where(~reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns]))
+    return df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in df.columns)))

@@ -7,7 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions import decimal_value, mmddyyyy_date, sas_date, valid_birth_year, whole_number
+from starforge.functions import (
+    decimal_value_sql,
+    mmddyyyy_date_sql,
+    sas_date_sql,
+    valid_birth_year_sql,
+    whole_number_sql,
+)
 from starforge.operators.cleansing import dedupe_rows, drop_all_null
 from starforge.operators.joins import broadcast_bounded
 from starforge.schemas import ARRIVALS_COLUMNS
@@ -23,11 +29,11 @@ def stage_arrivals(arrivals: DataFrame, birth_year_range: tuple[int, int] = (190
     """
     low, high = birth_year_range
     derived = {
-        "arrdate": sas_date("arrdate").alias("arrdate"),
-        "depdate": sas_date("depdate").alias("depdate"),
-        "biryear": valid_birth_year("biryear", low, high).alias("biryear"),
+        "arrdate": sas_date_sql("arrdate"),
+        "depdate": sas_date_sql("depdate"),
+        "biryear": valid_birth_year_sql("biryear", low, high),
     }
-    staged = arrivals.select([derived.get(c, F.col(c)) for c in ARRIVALS_COLUMNS])
+    staged = arrivals.selectExpr(*[f"{derived[c]} AS {c}" if c in derived else f"`{c}`" for c in ARRIVALS_COLUMNS])
     return dedupe_rows(drop_all_null(staged))
 
 
@@ -49,7 +55,7 @@ class CodeDimensions:
 
 
 def _numeric_lookup(dim: DataFrame, code: str, key: str) -> DataFrame:
-    return dim.select(decimal_value(code).alias(key), F.col(code).alias(f"{key}_code")).where(F.col(key).isNotNull())
+    return dim.selectExpr(f"{decimal_value_sql(code)} AS {key}", f"`{code}` AS {key}_code").where(f"{key} IS NOT NULL")
 
 
 def match_codes(staged: DataFrame, dims: CodeDimensions) -> DataFrame:
@@ -81,26 +87,26 @@ def match_codes(staged: DataFrame, dims: CodeDimensions) -> DataFrame:
 
 def fact_columns(matched: DataFrame) -> DataFrame:
     """The nineteen fact columns, renamed and typed."""
-    return matched.select(
-        whole_number("cicid", "bigint").alias("cicid"),
-        whole_number("i94yr", "int").alias("entry_year"),
-        whole_number("i94mon", "int").alias("entry_month"),
-        F.col("_country_code").alias("origin_country_code"),
-        F.col("_port_code").alias("port_code"),
-        F.col("arrdate").alias("arrival_date"),
-        F.col("_mode_code").alias("travel_mode_code"),
-        F.col("_state_code").alias("us_state_code"),
-        F.col("depdate").alias("departure_date"),
-        whole_number("i94bir", "int").alias("age"),
-        F.col("_visa_code").alias("visa_type_code"),
-        F.col("occup").alias("occupation"),
-        F.col("gender"),
-        whole_number("biryear", "int").alias("birth_year"),
-        mmddyyyy_date("dtaddto").alias("entry_date"),
-        F.col("airline"),
-        whole_number("admnum", "bigint").alias("admission_number"),
-        F.col("fltno").alias("flight_number"),
-        F.col("visatype").alias("visa_type"),
+    return matched.selectExpr(
+        f"{whole_number_sql('cicid', 'bigint')} AS cicid",
+        f"{whole_number_sql('i94yr', 'int')} AS entry_year",
+        f"{whole_number_sql('i94mon', 'int')} AS entry_month",
+        "_country_code AS origin_country_code",
+        "_port_code AS port_code",
+        "arrdate AS arrival_date",
+        "_mode_code AS travel_mode_code",
+        "_state_code AS us_state_code",
+        "depdate AS departure_date",
+        f"{whole_number_sql('i94bir', 'int')} AS age",
+        "_visa_code AS visa_type_code",
+        "occup AS occupation",
+        "gender",
+        f"{whole_number_sql('biryear', 'int')} AS birth_year",
+        f"{mmddyyyy_date_sql('dtaddto')} AS entry_date",
+        "airline",
+        f"{whole_number_sql('admnum', 'bigint')} AS admission_number",
+        "fltno AS flight_number",
+        "visatype AS visa_type",
     )
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions import equals_count, unquote
+from starforge.functions import equals_count, lit_sql, unquote_sql
 from starforge.schemas import CODE_LISTS
 
 # Columns each code list takes when it becomes a two-column table.
@@ -49,19 +49,20 @@ def read_label_documents(spark: SparkSession, path: str) -> DataFrame:
 def label_blocks(label_files: DataFrame, labels: list[str] | None = None) -> DataFrame:
     """One row per (document, list) whose block exists: file_name, label, block."""
     labels = labels or CODE_LISTS
-    docs = label_files.select("file_name", "text", F.explode(F.array(*[F.lit(x) for x in labels])).alias("label"))
-    start = F.instr(F.col("text"), F.col("label"))
-    with_rest = docs.select("file_name", "label", start.alias("start"), F.substring(F.col("text"), start, 2**31 - 1).alias("rest"))
-    end = F.instr(F.col("rest"), F.lit(";"))
-    return with_rest.where((F.col("start") > 0) & (end > 0)).select(
-        "file_name", "label", F.expr("substring(rest, 1, instr(rest, ';') - 1)").alias("block")
+    names = ", ".join(lit_sql(x) for x in labels)
+    docs = label_files.selectExpr("file_name", "text", f"explode(array({names})) AS label")
+    with_rest = docs.selectExpr(
+        "file_name", "label", "instr(text, label) AS start", "substring(text, instr(text, label)) AS rest"
+    )
+    return with_rest.where("start > 0 AND instr(rest, ';') > 0").selectExpr(
+        "file_name", "label", "substring(rest, 1, instr(rest, ';') - 1) AS block"
     )
 
 
 def block_lines(label_files: DataFrame, labels: list[str] | None = None) -> DataFrame:
     """Every line of every block: file_name, label, line_no, line, equals_count."""
-    lines = label_blocks(label_files, labels).select(
-        "file_name", "label", F.posexplode(F.split(F.col("block"), "\n", -1)).alias("line_no", "line")
+    lines = label_blocks(label_files, labels).selectExpr(
+        "file_name", "label", "posexplode(split(block, '\\n', -1)) AS (line_no, line)"
     )
     return lines.withColumn("equals_count", equals_count("line"))
 
@@ -72,13 +73,10 @@ def label_codes(label_files: DataFrame, labels: list[str] | None = None) -> Data
     Output columns: file_name, label, code, value. Lines with zero or several
     ``=`` are skipped; repeated and empty codes are kept.
     """
-    kept = block_lines(label_files, labels).where(F.col("equals_count") == 1)
-    return kept.select(
-        "file_name",
-        "label",
-        unquote(F.substring_index("line", "=", 1)).alias("code"),
-        unquote(F.substring_index("line", "=", -1)).alias("value"),
-    )
+    kept = block_lines(label_files, labels).where("equals_count = 1")
+    code = unquote_sql("substring_index(line, '=', 1)")
+    value = unquote_sql("substring_index(line, '=', -1)")
+    return kept.selectExpr("file_name", "label", f"{code} AS code", f"{value} AS value")
 
 
 def label_lines_rejected(label_files: DataFrame, labels: list[str] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from starforge import functions as SF
 
 
 def one(spark, expr, value, ddl):
-    return spark.createDataFrame([(value,)], f"v {ddl}").select(expr(F.col("v")).alias("r")).first()["r"]
+    return spark.createDataFrame([(value,)], f"v {ddl}").select(expr("v").alias("r")).first()["r"]
 
 
 @pytest.mark.parametrize(
