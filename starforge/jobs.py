@@ -10,6 +10,7 @@ operator, so the same operators serve batch jobs, notebooks and tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.operators import analytics as A
 from starforge.operators import approx as X
@@ -295,3 +296,166 @@ def sql_over_views(spark: SparkSession, root: str, sql: str | None = None) -> Da
     from starforge.plans.views import SAMPLE_ANALYST_SQL, run_sql
 
     return run_sql(_star(spark, root), sql or SAMPLE_ANALYST_SQL)
+
+
+# Building blocks over the tables -------------------------------------------------
+# Each runs one cleansing step, lookup or column function of the star build on
+# the real inputs, so it can be inspected on its own.
+
+
+def _code_values(spark: SparkSession, root: str, label: str) -> DataFrame:
+    return L.code_list(_star(spark, root).codes, label)
+
+
+def port_city(spark: SparkSession, root: str) -> DataFrame:
+    """Port code-list values with the city taken before the first comma."""
+    from starforge.functions import port_city as city
+
+    return _code_values(spark, root, "I94PORT").select("code", "value", city("value").alias("city_name"))
+
+
+def port_state(spark: SparkSession, root: str) -> DataFrame:
+    """Port code-list values with the state taken from the second comma field."""
+    from starforge.functions import port_state as state
+
+    return _code_values(spark, root, "I94PORT").select("code", "value", state("value").alias("state_code"))
+
+
+def mask_invalid_names(spark: SparkSession, root: str) -> DataFrame:
+    """Country code-list values with unusable names masked as 'NA'."""
+    from starforge.functions import mask_invalid_names as mask
+
+    return _code_values(spark, root, "I94RES").select("code", "value", mask("value").alias("country_name"))
+
+
+def exclude_sentinel(spark: SparkSession, root: str) -> DataFrame:
+    """State code-list pairs without the catch-all code 99 (repeats kept)."""
+    from starforge.operators.cleansing import exclude_codes
+
+    return exclude_codes(_code_values(spark, root, "I94ADDR"), "code", ("99",))
+
+
+def drop_null_any(spark: SparkSession, root: str) -> DataFrame:
+    """Port codes split into city and state, rows with any NULL removed (repeats kept)."""
+    from starforge.functions import port_city as city
+    from starforge.functions import port_state as state
+    from starforge.operators.cleansing import drop_null_any as drop
+
+    ports = _code_values(spark, root, "I94PORT")
+    return drop(ports.select(F.col("code").alias("port_code"), city("value").alias("city_name"), state("value").alias("state_code")))
+
+
+def drop_null_all(spark: SparkSession, root: str) -> DataFrame:
+    """Raw arrivals without the rows whose 28 columns are all NULL (repeats kept)."""
+    from starforge.operators.cleansing import drop_all_null
+
+    return drop_all_null(read_table(spark, root, "arrivals"))
+
+
+def derive_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Raw arrivals with day numbers decoded and birth years validated, before de-duplication."""
+    from starforge.functions import sas_date_sql, valid_birth_year_sql
+
+    return read_table(spark, root, "arrivals").selectExpr(
+        "*",
+        f"{sas_date_sql('arrdate')} AS arrival_date",
+        f"{sas_date_sql('depdate')} AS departure_date",
+        f"{valid_birth_year_sql('biryear')} AS birth_year",
+    )
+
+
+def sas_date(spark: SparkSession, root: str) -> DataFrame:
+    """Every arrival's day numbers next to the dates they decode to."""
+    from starforge.functions import sas_date as decode
+
+    arrivals = read_table(spark, root, "arrivals")
+    return arrivals.select("cicid", "arrdate", decode("arrdate").alias("arrival_date"), "depdate", decode("depdate").alias("departure_date"))
+
+
+def valid_birth_year(spark: SparkSession, root: str) -> DataFrame:
+    """Every arrival's birth year next to its validated value."""
+    from starforge.functions import valid_birth_year as valid
+
+    return read_table(spark, root, "arrivals").select("cicid", "biryear", valid("biryear").alias("birth_year"))
+
+
+def region_state(spark: SparkSession, root: str) -> DataFrame:
+    """Every airport's ISO region next to the state code taken from it."""
+    from starforge.functions import region_state as state
+
+    return read_table(spark, root, "airport_codes").select("ident", "iso_region", state("iso_region").alias("state_code"))
+
+
+def coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Every airport's coordinates text next to latitude and longitude."""
+    from starforge.functions import latitude, longitude
+
+    airports = read_table(spark, root, "airport_codes")
+    return airports.select("ident", "coordinates", latitude("coordinates").alias("latitude"), longitude("coordinates").alias("longitude"))
+
+
+def drop_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Airports with region and coordinates split out and the source columns dropped."""
+    from starforge.functions import latitude, longitude, region_state as state
+
+    airports = read_table(spark, root, "airport_codes")
+    derived = airports.withColumns(
+        {"state_code": state("iso_region"), "latitude": latitude("coordinates"), "longitude": longitude("coordinates")}
+    )
+    return derived.drop("iso_region", "coordinates")
+
+
+def _lookup(spark: SparkSession, root: str, which: str) -> DataFrame:
+    """Staged arrivals joined to one code-list dimension, as the fact matches it."""
+    from starforge.operators.facts import CodeDimensions, match_one
+
+    from starforge.schemas import ARRIVALS_COLUMNS
+
+    s = _star(spark, root)
+    dims: CodeDimensions = s.code_dimensions
+    code = {
+        "country": ("_country_code", "country_code"),
+        "port": ("_port_code", "port_code"),
+        "state": ("_state_code", "state_code"),
+        "visa": ("_visa_code", "visa_type_id"),
+        "travel_mode": ("_mode_code", "mode_id"),
+    }[which]
+    return match_one(s.staged_arrivals, dims, which).select(*ARRIVALS_COLUMNS, F.col(code[0]).alias(code[1]))
+
+
+def join_country(spark: SparkSession, root: str) -> DataFrame:
+    return _lookup(spark, root, "country")
+
+
+def join_port(spark: SparkSession, root: str) -> DataFrame:
+    return _lookup(spark, root, "port")
+
+
+def join_state(spark: SparkSession, root: str) -> DataFrame:
+    return _lookup(spark, root, "state")
+
+
+def join_visa(spark: SparkSession, root: str) -> DataFrame:
+    return _lookup(spark, root, "visa")
+
+
+def join_travel_mode(spark: SparkSession, root: str) -> DataFrame:
+    return _lookup(spark, root, "travel_mode")
+
+
+def distinct_count(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct values of each fact code column, NULL counting as one value."""
+    from starforge.operators.quality import FACT_CODE_LOOKUPS, _stack
+
+    fact = _star(spark, root).fact_immigration
+    stacked = _stack(fact, [(c, c) for c, _, _ in FACT_CODE_LOOKUPS], "fact_column", "value")
+    return stacked.distinct().groupBy("fact_column").agg(F.count(F.lit(1)).alias("distinct_values"))
+
+
+def row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each of the eight star tables, counted in one job."""
+    from functools import reduce
+
+    tables = _star(spark, root).tables()
+    tagged = [df.select(F.lit(name).alias("table_name")) for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, tagged).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))

@@ -58,6 +58,27 @@ def _numeric_lookup(dim: DataFrame, code: str, key: str) -> DataFrame:
     return dim.selectExpr(f"{decimal_value_sql(code)} AS {key}", f"`{code}` AS {key}_code").where(f"{key} IS NOT NULL")
 
 
+def _lookup_sides(dims: CodeDimensions) -> dict[str, tuple[DataFrame, str, str]]:
+    """Per lookup: the broadcast key side, the arrival column and the key column."""
+
+    def b(df: DataFrame) -> DataFrame:
+        return broadcast_bounded(df, dims.row_bound)
+
+    return {
+        "country": (b(_numeric_lookup(dims.country, "country_code", "_country")), "i94res", "_country"),
+        "port": (b(dims.port.select(F.col("port_code").alias("_port_code"))), "i94port", "_port_code"),
+        "state": (b(dims.state.select(F.col("state_code").alias("_state_code"))), "i94addr", "_state_code"),
+        "visa": (b(_numeric_lookup(dims.visa, "visa_type_id", "_visa")), "i94visa", "_visa"),
+        "travel_mode": (b(_numeric_lookup(dims.travel_mode, "mode_id", "_mode")), "i94mode", "_mode"),
+    }
+
+
+def match_one(staged: DataFrame, dims: CodeDimensions, lookup: str) -> DataFrame:
+    """Staged arrivals joined to the matching rows of one code-list dimension."""
+    side, column, key = _lookup_sides(dims)[lookup]
+    return staged.join(side, staged[column] == side[key], "inner")
+
+
 def match_codes(staged: DataFrame, dims: CodeDimensions) -> DataFrame:
     """Staged arrivals joined to one matching row of each code-list dimension.
 
@@ -67,22 +88,10 @@ def match_codes(staged: DataFrame, dims: CodeDimensions) -> DataFrame:
     with two names yields a row per name. Each dimension is broadcast when
     its size is bounded, so the fact needs no shuffle beyond staging.
     """
-
-    def b(df: DataFrame) -> DataFrame:
-        return broadcast_bounded(df, dims.row_bound)
-
-    country = b(_numeric_lookup(dims.country, "country_code", "_country"))
-    visa = b(_numeric_lookup(dims.visa, "visa_type_id", "_visa"))
-    mode = b(_numeric_lookup(dims.travel_mode, "mode_id", "_mode"))
-    port = b(dims.port.select(F.col("port_code").alias("_port_code")))
-    state = b(dims.state.select(F.col("state_code").alias("_state_code")))
-    return (
-        staged.join(country, staged["i94res"] == country["_country"], "inner")
-        .join(port, staged["i94port"] == port["_port_code"], "inner")
-        .join(state, staged["i94addr"] == state["_state_code"], "inner")
-        .join(visa, staged["i94visa"] == visa["_visa"], "inner")
-        .join(mode, staged["i94mode"] == mode["_mode"], "inner")
-    )
+    matched = staged
+    for side, column, key in _lookup_sides(dims).values():
+        matched = matched.join(side, matched[column] == side[key], "inner")
+    return matched
 
 
 def fact_columns(matched: DataFrame) -> DataFrame:

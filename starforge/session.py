@@ -59,3 +59,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run (staging data).
+
+    Only ever called on paths returned by ``scratch_path``; never on a path
+    that came from an argument, a setting or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.schemas import DIMENSION_SCHEMAS, FACT_COLUMNS, FACT_PARTITION_COLUMNS, FACT_SCHEMA
-from starforge.session import scratch_path
+from starforge.session import remove_own_path, scratch_path
 
 # Folder name Hive-style partitioning uses for a NULL partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -119,6 +119,13 @@ def replace_fact_months(new_rows: DataFrame, path: str, months: list[tuple[int |
         .parquet(staging)
     )
     staged = read_fact(spark, staging)
+    try:
+        _overwrite_months(staged, path, months)
+    finally:
+        remove_own_path(spark, staging)
+
+
+def _overwrite_months(staged: DataFrame, path: str, months: list[tuple[int | None, int | None]]) -> None:
     for year, month in months:
         month_rows = staged.where(
             F.col("entry_year").eqNullSafe(F.lit(year).cast("int"))
