@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for analyst queries, checks and audits.
+"""Check SQL (DuckDB dialect) for analyst queries, checks and audits.
 
 Each statement restates one report over the star CTEs of ``star_sql`` with
 default parameters; tests run them in DuckDB and compare with the Spark

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dimensions, staging and the fact.
+"""Check SQL (DuckDB dialect) for the dimensions, staging and the fact.
 
 Independent restatements of what the Spark builders return, used by the
 tests as an oracle. ``STAR_CTE`` defines every star table as a CTE over the

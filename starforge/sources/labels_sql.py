@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) for code-list extraction.
+"""Check SQL (DuckDB dialect) for code-list extraction.
 
 These statements restate, independently of the Spark code, what the
 extraction returns. Tests run them in DuckDB over the same inputs and
-compare. ``LABEL_CODES_CTE`` is shared by the other reference statements.
+compare. ``LABEL_CODES_CTE`` is shared by the other check statements.
 """
 
 # Blocks, their lines and the code/value pairs of each code list.

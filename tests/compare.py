@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with DuckDB reference statements."""
+"""Multiset comparison of Spark results with DuckDB check statements."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every exact query equals its DuckDB reference statement, on clean and odd data."""
+"""Every exact query equals its DuckDB check statement, on clean and odd data."""
 
 from __future__ import annotations
 
@@ -60,7 +60,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, tables_dir, folder, name):
+def test_query_matches_check_sql(spark, tables_dir, folder, name):
     job, sql = CASES[name]
     root = str(tables_dir / folder)
     assert_same(job(spark, root), root, sql, f"{name}@{folder}")
