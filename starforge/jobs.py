@@ -171,6 +171,11 @@ def stay_by_country(spark: SparkSession, root: str) -> DataFrame:
     return A.stay_by_country(_star(spark, root).fact_immigration)
 
 
+def visa_class_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per visa class within each visa category and delivery month."""
+    return A.visa_class_mix(_star(spark, root).fact_immigration)
+
+
 def port_airports(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return A.port_airports(s.dim_port, s.dim_airport)

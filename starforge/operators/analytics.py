@@ -264,6 +264,16 @@ def stay_by_country(fact: DataFrame) -> DataFrame:
     )
 
 
+def visa_class_mix(fact: DataFrame) -> DataFrame:
+    """Arrivals per visa class within each visa category, per delivery month,
+    with the class's share of its category in that month."""
+    counts = fact.groupBy("entry_year", "entry_month", "visa_type_code", "visa_type").agg(
+        F.count(F.lit(1)).alias("arrivals")
+    )
+    category = Window.partitionBy("entry_year", "entry_month", "visa_type_code")
+    return counts.withColumn("share", F.col("arrivals") / F.sum("arrivals").over(category))
+
+
 def port_airports(dim_port: DataFrame, dim_airport: DataFrame) -> DataFrame:
     """Airports in the city and state of each port (city compared lower-cased)."""
     per_city = dim_airport.groupBy(F.lower("municipality").alias("_city"), F.col("state_code").alias("_state")).agg(

@@ -358,3 +358,9 @@ UNMATCHED_CITIES = with_star(
     """SELECT t.city, t.state_code, t.total_population FROM city_totals t
 WHERE NOT EXISTS (SELECT 1 FROM dim_port p WHERE lower(p.city_name) = lower(t.city) AND p.state_code = t.state_code)"""
 )
+
+VISA_CLASS_MIX = with_star(
+    """SELECT entry_year, entry_month, visa_type_code, visa_type, count(*) AS arrivals,
+    count(*) / sum(count(*)) OVER (PARTITION BY entry_year, entry_month, visa_type_code) AS share
+FROM fact_immigration GROUP BY entry_year, entry_month, visa_type_code, visa_type"""
+)

@@ -26,6 +26,10 @@ from starforge.operators.facts import CodeDimensions, fact_immigration, stage_ar
 from starforge.schemas import ARRIVALS_SCHEMA, FACT_PARTITION_COLUMNS
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Files per micro-batch. Streaming de-duplication brings equal rows together
+# without a map-side step, so a row repeated very many times lands in one
+# task; bounding each micro-batch bounds that task's share of the input.
+DEFAULT_FILES_PER_TRIGGER = 200
 
 
 def arrival_file_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,7 +60,7 @@ def start_daily_arrivals_stream(
     source: str,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the daily count stream.
@@ -87,7 +91,7 @@ def start_incremental_fact_stream(
     dims: CodeDimensions,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append the fact rows of newly landed arrival files to a partitioned fact.

@@ -55,6 +55,7 @@ CASES = {
     "late_arrivals_report": (jobs.late_arrivals_report, R.LATE_ARRIVALS_REPORT),
     "admitted_until_audit": (jobs.admitted_until_audit, R.ADMITTED_UNTIL_AUDIT),
     "unmatched_cities": (jobs.unmatched_cities, R.UNMATCHED_CITIES),
+    "visa_class_mix": (jobs.visa_class_mix, R.VISA_CLASS_MIX),
 }
 
 

@@ -132,3 +132,13 @@ def test_build_star_schema_writes_nothing_when_a_check_fails(spark, scratch, roo
     with pytest.raises(QualityCheckError):
         build_star_schema(spark, str(labels), f"{root}/arrivals.parquet", f"{scratch}/dem", f"{scratch}/air", out)
     assert not Path(out).exists()
+
+
+def test_rerunning_the_checked_build_leaves_the_same_tables(spark, scratch, root):
+    from starforge.sinks.publish import read_star_table
+
+    first = {r.table_name: r.rows for r in publish_checked_star(Star.from_root(spark, root), scratch).collect()}
+    snapshot = {name: normalise(read_star_table(spark, scratch, name).collect()) for name in STAR_TABLES}
+    second = {r.table_name: r.rows for r in publish_checked_star(Star.from_root(spark, root), scratch).collect()}
+    assert first == second
+    assert {name: normalise(read_star_table(spark, scratch, name).collect()) for name in STAR_TABLES} == snapshot

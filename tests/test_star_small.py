@@ -229,3 +229,12 @@ def test_stratified_sample_is_deterministic_and_keeps_repeats_independent(spark)
     assert a.select("k").distinct().count() == 50
     per_value = a.groupBy("k").count().agg(F.max("count")).first()[0]
     assert per_value < 400
+
+
+def test_dedupe_is_idempotent_and_keeps_one_copy(spark):
+    from starforge.operators.cleansing import dedupe_rows
+
+    df = spark.range(3000).select((F.col("id") % 7).alias("a"), F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id") % 3).alias("b"))
+    once = dedupe_rows(df)
+    assert sorted(map(tuple, dedupe_rows(once).collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
+    assert once.count() == df.distinct().count()
