@@ -93,13 +93,18 @@ def start_incremental_fact_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
+    rocksdb_state: bool = True,
 ) -> StreamingQuery:
     """Append the fact rows of newly landed arrival files to a partitioned fact.
 
     Staging de-duplicates whole rows against every row seen before, in any
     earlier file or batch; the five code lists are static and broadcast.
     The Parquet file sink commits each batch atomically through its log.
+    With ``rocksdb_state`` the session keeps streaming state in RocksDB (the
+    choice is recorded in a new checkpoint, so set it before the first run).
     """
+    if rocksdb_state:
+        use_rocksdb_state(spark)
     staged = stage_arrivals(arrival_file_stream(spark, source, max_files_per_trigger))
     fact = fact_immigration(staged, dims)
     writer = (
