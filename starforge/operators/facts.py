@@ -27,6 +27,11 @@ def stage_arrivals(arrivals: DataFrame, birth_year_range: tuple[int, int] = (190
     empty-row filter is a row property, so it runs before the one shuffle
     that de-duplication needs.
     """
+    return dedupe_rows(staged_columns(arrivals, birth_year_range))
+
+
+def staged_columns(arrivals: DataFrame, birth_year_range: tuple[int, int] = (1900, 2016)) -> DataFrame:
+    """The row-wise part of staging: decoded dates, valid birth years, no empty rows."""
     low, high = birth_year_range
     derived = {
         "arrdate": sas_date_sql("arrdate"),
@@ -34,7 +39,7 @@ def stage_arrivals(arrivals: DataFrame, birth_year_range: tuple[int, int] = (190
         "biryear": valid_birth_year_sql("biryear", low, high),
     }
     staged = arrivals.selectExpr(*[f"{derived[c]} AS {c}" if c in derived else f"`{c}`" for c in ARRIVALS_COLUMNS])
-    return dedupe_rows(drop_all_null(staged))
+    return drop_all_null(staged)
 
 
 @dataclass

@@ -12,7 +12,8 @@ update its day or be de-duplicated against earlier copies. The daily count
 keeps one state row per (port, day), which the calendar and the code book
 bound. Exact de-duplication of whole arrival rows keeps every distinct row
 in state; the RocksDB state store keeps that on local disk of the executors
-with checkpointed changelogs, rather than in the JVM heap.
+with checkpointed changelogs, rather than in the JVM heap. Both are
+streaming aggregations, which combine equal keys on the map side first.
 """
 
 from __future__ import annotations
@@ -22,13 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions import sas_date
-from starforge.operators.facts import CodeDimensions, fact_immigration, stage_arrivals
-from starforge.schemas import ARRIVALS_SCHEMA, FACT_PARTITION_COLUMNS
+from starforge.operators.facts import CodeDimensions, fact_immigration, staged_columns
+from starforge.schemas import ARRIVALS_COLUMNS, ARRIVALS_SCHEMA, FACT_PARTITION_COLUMNS
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Files per micro-batch. Streaming de-duplication brings equal rows together
-# without a map-side step, so a row repeated very many times lands in one
-# task; bounding each micro-batch bounds that task's share of the input.
+# Files per micro-batch: bounds the work and the state changes of one batch.
 DEFAULT_FILES_PER_TRIGGER = 200
 
 
@@ -95,23 +94,43 @@ def start_incremental_fact_stream(
     available_now: bool = True,
     rocksdb_state: bool = True,
 ) -> StreamingQuery:
-    """Append the fact rows of newly landed arrival files to a partitioned fact.
-
-    Staging de-duplicates whole rows against every row seen before, in any
-    earlier file or batch; the five code lists are static and broadcast.
-    The Parquet file sink commits each batch atomically through its log.
-    With ``rocksdb_state`` the session keeps streaming state in RocksDB (the
-    choice is recorded in a new checkpoint, so set it before the first run).
+    """Add the fact rows of newly landed arrival files to a partitioned fact.
+
+    Whole-row de-duplication across files and batches is a streaming
+    aggregation keyed on the 28 staged columns, which, unlike streaming
+    ``dropDuplicates``, combines equal rows on the map side before the
+    shuffle, so a row repeated very many times never gathers in one task.
+    Each key keeps the time of the micro-batch that first and last saw it;
+    a key whose two times are equal is new in this batch and yields its
+    fact rows. The code lists are static and broadcast.
+
+    Each batch's fact rows go to partitions ``entry_year/entry_month/
+    port_code/batch_id=N`` with dynamic overwrite, so a replayed batch
+    replaces exactly what it wrote before; ``read_fact`` reads the table
+    and drops the batch level. With ``rocksdb_state`` the session keeps
+    streaming state in RocksDB (recorded in a new checkpoint).
     """
     if rocksdb_state:
         use_rocksdb_state(spark)
-    staged = stage_arrivals(arrival_file_stream(spark, source, max_files_per_trigger))
-    fact = fact_immigration(staged, dims)
-    writer = (
-        fact.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy(*FACT_PARTITION_COLUMNS)
-        .option("checkpointLocation", checkpoint)
+    rows = staged_columns(arrival_file_stream(spark, source, max_files_per_trigger))
+    # In a stream, current_timestamp() is the time of the micro-batch, kept in
+    # the checkpoint so a replayed batch sees the same value.
+    stamped = rows.withColumn("_seen_at", F.current_timestamp())
+    seen = stamped.groupBy(*ARRIVALS_COLUMNS).agg(
+        F.min("_seen_at").alias("_first_seen"), F.max("_seen_at").alias("_last_seen")
     )
+
+    def write_batch(updates: DataFrame, batch_id: int) -> None:
+        new_rows = updates.where(F.col("_first_seen") == F.col("_last_seen")).select(*ARRIVALS_COLUMNS)
+        fact = fact_immigration(new_rows, dims).withColumn("batch_id", F.lit(batch_id))
+        (
+            fact.hint("rebalance", *FACT_PARTITION_COLUMNS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*FACT_PARTITION_COLUMNS, "batch_id")
+            .parquet(output)
+        )
+
+    writer = seen.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(output)
+    return writer.start()
