@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -60,3 +62,30 @@ def in_chunks(offsets: np.ndarray, limit: int = 1 << 21, most_rows: int = 1 << 1
         end = min(max(end, start + 1), start + most_rows, rows)
         yield start, end
         start = end
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by integer keys as tables that split no group, with the bounds of their groups.
+
+    Holds one batch and the rows of one group at a time.
+    """
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([held, table]) if held is not None else table
+        if not len(table):
+            continue
+        bounds = _bounds(table, keys)
+        if len(bounds) > 2:
+            yield table[: bounds[-2]], bounds[:-1]
+        held = table[bounds[-2] :]
+    if held is not None and len(held):
+        yield held, np.array([0, len(held)])
+
+
+def _bounds(table: pa.Table, keys: tuple[str, ...]) -> np.ndarray:
+    changes = np.zeros(len(table) - 1, bool)
+    for key in keys:
+        values = table[key].to_numpy()
+        changes |= values[1:] != values[:-1]
+    return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(table)]])
