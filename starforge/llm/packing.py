@@ -42,7 +42,7 @@ class WordIds(dict):
         except KeyError:
             if len(self) > REMEMBERED_WORDS:
                 self.clear()
-            new = list(set(words).difference(self))
+            new = [word for word in set(words) if word not in self]
             for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
                 self[word] = np.array(found.ids, "<u4").tobytes()
             return b"".join(map(self.__getitem__, words))
