@@ -95,14 +95,19 @@ def region_state(iso_region: str) -> Column:
     return part(iso_region, "-", 1)
 
 
+def _degrees_sql(text: str) -> str:
+    """A plain decimal number as a double; NaN, infinities and type suffixes are no numbers here."""
+    return f"CASE WHEN trim({text}) RLIKE {lit_sql(DECIMAL_TEXT)} THEN try_cast({text} AS DOUBLE) END"
+
+
 def latitude(coordinates: str) -> Column:
     """First comma field of ``'lat, lon'`` as a double; NULL when absent or not a number."""
-    return _expr(f"try_cast({part_sql(coordinates, ',', 0)} AS DOUBLE)")
+    return _expr(_degrees_sql(part_sql(coordinates, ",", 0)))
 
 
 def longitude(coordinates: str) -> Column:
     """Second comma field of ``'lat, lon'`` as a double; NULL when absent or not a number."""
-    return _expr(f"try_cast({part_sql(coordinates, ',', 1)} AS DOUBLE)")
+    return _expr(_degrees_sql(part_sql(coordinates, ",", 1)))
 
 
 def sas_date_sql(day_number: str, zero_is_null: bool = True) -> str:
@@ -185,7 +190,8 @@ def number_text_sql(x: str) -> str:
     plain = f"regexp_replace(CAST(try_cast({v} AS DECIMAL(38,18)) AS STRING), {lit_sql(r'\.?0+$')}, '')"
     return (
         f"CASE WHEN {v} IS NULL THEN NULL"
-        f" WHEN isnan({v}) OR abs({v}) >= 1e18 THEN {shortest}"
+        f" WHEN isnan({v}) OR abs({v}) >= 1e38 THEN {shortest}"
+        f" WHEN abs({v}) >= 1e18 THEN CAST(CAST({v} AS DECIMAL(38,0)) AS STRING)"
         f" WHEN floor({v}) = {v} THEN CAST(CAST({v} AS BIGINT) AS STRING)"
         f" WHEN NOT contains({shortest}, 'E') THEN {shortest}"
         f" ELSE coalesce({plain}, {shortest}) END"

@@ -122,22 +122,11 @@ def port_monthly_trend(fact: DataFrame) -> DataFrame:
     without arrivals counts 0.
     """
     counts = fact.groupBy("port_code", "entry_year", "entry_month").agg(F.count(F.lit(1)).alias("arrivals"))
-    prev = counts.select(
-        F.col("port_code").alias("_port"),
-        F.col("entry_year").alias("_year"),
-        F.col("entry_month").alias("_month"),
-        F.col("arrivals").alias("_prev"),
-    )
-    prev_year = F.when(F.col("entry_month") == 1, F.col("entry_year") - 1).otherwise(F.col("entry_year"))
-    prev_month = F.when(F.col("entry_month") == 1, F.lit(12)).otherwise(F.col("entry_month") - 1)
-    keyed = counts.withColumn("_py", prev_year).withColumn("_pm", prev_month)
-    joined = keyed.join(
-        prev,
-        (keyed["port_code"].eqNullSafe(prev["_port"]))
-        & (keyed["_py"] == prev["_year"])
-        & (keyed["_pm"] == prev["_month"]),
-        "left",
-    )
+    # One row per port and month is left, so a port's history is short.
+    history = Window.partitionBy("port_code").orderBy("_month")
+    months = counts.withColumn("_month", F.col("entry_year") * 12 + F.col("entry_month"))
+    adjacent = F.lag("_month").over(history) == F.col("_month") - 1
+    joined = months.withColumn("_prev", F.when(adjacent, F.lag("arrivals").over(history)))
     known = F.col("entry_year").isNotNull() & F.col("entry_month").isNotNull()
     prev_arrivals = F.when(known, F.coalesce(F.col("_prev"), F.lit(0))).cast("bigint")
     return joined.select(

@@ -27,17 +27,20 @@ FACT_CODE_LOOKUPS = [
 
 
 class QualityCheckError(RuntimeError):
-    """Raised by the gate when any check fails; carries the failing rows."""
+    """Raised by the gate when any check fails; carries the full report and the failing rows."""
 
-    def __init__(self, failures: list[dict]):
-        super().__init__(f"{len(failures)} data-quality check(s) failed: {failures}")
-        self.failures = failures
+    def __init__(self, report: list[dict]):
+        self.report, self.failures = report, [row for row in report if not row["passed"]]
+        super().__init__(f"{len(self.failures)} data-quality check(s) failed: {self.failures}")
 
 
 def _names(spark: SparkSession, column: str, names: list[str]) -> DataFrame:
     return spark.createDataFrame([(n,) for n in names], f"{column} string")
 
 
+REPORT_SCHEMA = "check string, subject string, passed boolean, details map<string, string>"
+
+
 def _stack(df: DataFrame, pairs: list[tuple[str, str]], name_col: str, value_col: str) -> DataFrame:
     """Unpivot ``(label, column)`` pairs of ``df`` into (name_col, value_col) rows."""
     args = ", ".join(f"'{label}', CAST(`{column}` AS STRING)" for label, column in pairs)
@@ -142,17 +145,20 @@ def quality_report(star_tables: dict[str, DataFrame], row_bound: int | None = No
     }
 
 
-def failed_checks(report: dict[str, DataFrame]) -> list[dict]:
-    """Collect the failing rows of every check (reports are a few rows each)."""
-    failures = []
+def full_report(report: dict[str, DataFrame]) -> list[dict]:
+    """Every row of every check, passed or failed: check, subject, passed and details (a few rows each)."""
+    rows = []
     for check, df in report.items():
-        for row in df.where(~F.col("passed")).collect():
-            failures.append({"check": check, **row.asDict()})
-    return failures
-
-
-def assert_checks_pass(report: dict[str, DataFrame]) -> None:
-    """Raise ``QualityCheckError`` when any check fails."""
-    failures = failed_checks(report)
-    if failures:
-        raise QualityCheckError(failures)
+        for row in df.collect():
+            values = row.asDict()
+            passed, subject = values.pop("passed"), str(values[df.columns[0]])
+            rows.append({"check": check, "subject": subject, "passed": passed, "details": {k: str(v) for k, v in values.items()}})
+    return rows
+
+
+def checked_report(report: dict[str, DataFrame]) -> list[dict]:
+    """The full report; raises ``QualityCheckError`` carrying it when any check fails."""
+    rows = full_report(report)
+    if not all(row["passed"] for row in rows):
+        raise QualityCheckError(rows)
+    return rows

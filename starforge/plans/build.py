@@ -3,8 +3,8 @@
 Steps: extract the code lists, stage arrivals, demographics and airports,
 build seven dimensions and the fact, run the four quality checks, and only
 when all pass, overwrite the seven dimension folders and the partitioned
-fact under the output root. When a check fails nothing is written and
-``QualityCheckError`` carries the failing report rows.
+fact under the output root, with the full check report beside them. When a
+check fails nothing is written and ``QualityCheckError`` carries the report.
 
 The fact is persisted once (memory, spilling to disk) so the checks and the
 write evaluate staging and matching a single time; persisted blocks lost
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.operators.quality import assert_checks_pass, quality_report
+from starforge.operators.quality import REPORT_SCHEMA, checked_report, quality_report
 from starforge.plans.star import Star
 from starforge.schemas import DIMENSION_NAMES, STAR_TABLES
 from starforge.sinks.parquet import read_back_counts, write_dimensions, write_fact_partitioned
@@ -25,6 +25,9 @@ from starforge.sources.arrivals import read_arrivals, read_arrivals_parquet
 from starforge.sources.delimited import read_airports_csv, read_demographics_csv
 from starforge.sources.labels import read_label_documents
 
+# Folder of the check report beside the star tables.
+REPORT_TABLE = "quality_report"
+
 
 def publish_checked_star(star: Star, output_root: str) -> DataFrame:
     """Check the star and, when every check passes, write it under ``output_root``.
@@ -35,9 +38,12 @@ def publish_checked_star(star: Star, output_root: str) -> DataFrame:
     fact = star.fact_immigration.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables = {name: (fact if name == "fact_immigration" else star.table(name)) for name in STAR_TABLES}
-        assert_checks_pass(quality_report(tables, star.code_row_bound))
+        report = checked_report(quality_report(tables, star.code_row_bound))
+        spark.createDataFrame(report, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{output_root.rstrip('/')}/{REPORT_TABLE}"
+        )
         write_dimensions({name: tables[name] for name in DIMENSION_NAMES}, output_root)
-        write_fact_partitioned(fact, f"{output_root.rstrip('/')}/fact_immigration")
+        write_fact_partitioned(fact, f"{output_root.rstrip('/')}/fact_immigration", stored=True)
     finally:
         fact.unpersist()
     return read_back_counts(spark, output_root, STAR_TABLES)

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.facts import CodeDimensions, fact_immigration, stage_arrivals
-from starforge.operators.joins import broadcast_bounded
 from starforge.sinks.parquet import read_fact, replace_fact_months
-from starforge.schemas import FACT_COLUMNS
-
-# Record ids of a merge batch broadcast into the anti-join when at most this many.
-MERGE_BROADCAST_ROWS = 5_000_000
+from starforge.schemas import FACT_COLUMNS, FACT_SCHEMA
+from starforge.session import remove_own_path, scratch_path
 
 
 def refresh_fact_months(
@@ -45,27 +42,19 @@ def merge_into_fact(spark: SparkSession, fact_path: str, batch_staged: DataFrame
     Every existing row whose ``cicid`` occurs among the batch's fact rows
     is replaced by the batch's rows; rows of other record ids stay. Only
     the delivery months touched by the batch are rewritten: those holding
-    replaced rows and those receiving new ones. Returns the merged fact
-    read back.
+    replaced rows and those receiving new ones. The batch's fact rows are
+    computed once and kept in a scratch table meanwhile. Returns the merged
+    fact read back.
     """
     existing = read_fact(spark, fact_path)
-    batch_fact = fact_immigration(batch_staged, dims).select(*FACT_COLUMNS)
-    batch_ids = batch_fact.select(F.col("cicid").alias("_id")).where(F.col("_id").isNotNull()).distinct()
-    id_count = batch_ids.count()
-    ids = broadcast_bounded(batch_ids, id_count, MERGE_BROADCAST_ROWS)
+    staging = scratch_path(spark, "merge-batch")
+    fact_immigration(batch_staged, dims).select(*FACT_COLUMNS).write.parquet(staging)
+    batch_fact = spark.read.schema(FACT_SCHEMA).parquet(staging)
+    ids = batch_fact.select(F.col("cicid").alias("_id")).where(F.col("_id").isNotNull()).distinct()
     replaced = existing.join(ids, existing["cicid"] == ids["_id"], "left_semi")
-    touched = (
-        replaced.select("entry_year", "entry_month")
-        .unionByName(batch_fact.select("entry_year", "entry_month"))
-        .distinct()
-        .collect()
-    )
-    months = [(r["entry_year"], r["entry_month"]) for r in touched]
-    month_key = F.struct("entry_year", "entry_month")
+    touched = replaced.select("entry_year", "entry_month").unionByName(batch_fact.select("entry_year", "entry_month")).distinct()
+    months = [(r["entry_year"], r["entry_month"]) for r in touched.collect()]
     kept = existing.join(ids, existing["cicid"] == ids["_id"], "left_anti")
-    new_content = kept.unionByName(batch_fact)
-    if months:
-        keys = spark.createDataFrame(months, "entry_year int, entry_month int").select(month_key.alias("_m"))
-        new_content = new_content.join(F.broadcast(keys), month_key.eqNullSafe(F.col("_m")), "left_semi")
-        replace_fact_months(new_content, fact_path, months)
+    replace_fact_months(kept.unionByName(batch_fact), fact_path, months)
+    remove_own_path(spark, staging)
     return read_fact(spark, fact_path)

@@ -1,10 +1,9 @@
 """Parquet sinks for the star schema and typed read-back of what was written.
 
 The fact is written partitioned by ``entry_year``, ``entry_month`` and
-``port_code``. Before writing it is rebalanced on those columns: adaptive
-execution then splits a hot partition (one port may carry a tenth of all
-arrivals) into several evenly sized files instead of one huge task, and
-avoids every task writing a small file into every partition.
+``port_code``. Before writing, its rows are dealt out by those columns over an
+explicit number of tasks, so that all cores write and each folder gets few
+files; a port measured to be large is dealt over several tasks and files.
 
 Reads always pass the declared schema, so partition values keep their
 types: a port code such as ``007`` stays text and years stay integers.
@@ -12,12 +11,15 @@ types: a port code such as ``007`` stays text and years stay integers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.schemas import DIMENSION_SCHEMAS, FACT_COLUMNS, FACT_PARTITION_COLUMNS, FACT_SCHEMA
 from starforge.session import remove_own_path, scratch_path
 
+# A folder with more rows than this is written as several files.
+ROWS_PER_FILE = 4_000_000
+
 # Folder name Hive-style partitioning uses for a NULL partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -51,14 +53,55 @@ def read_back_counts(spark: SparkSession, root: str, names: list[str]) -> DataFr
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
-def prepare_fact_write(fact: DataFrame) -> DataFrame:
-    """Columns in declared order, rebalanced on the partition columns."""
-    return fact.select(*FACT_COLUMNS).hint("rebalance", *FACT_PARTITION_COLUMNS)
+def _checked_port() -> Column:
+    """The port code; an empty one stops the write, as its folder name would read back as NULL."""
+    message = F.lit("port_code holds an empty text, which a partition folder cannot keep; set it to NULL or a code")
+    return F.when(F.col("port_code") == "", F.raise_error(message)).otherwise(F.col("port_code")).alias("port_code")
+
+
+def deal_by_partition(fact: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Columns in declared order, each folder's rows in one task per ``rows_per_file`` rows.
+
+    ``fact`` is counted first, so it should be a persisted or written table.
+    """
+    spark = fact.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    large = (
+        fact.groupBy(*FACT_PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_file)
+        .select(F.struct(*FACT_PARTITION_COLUMNS).alias("_folder"), F.ceil(F.col("_rows") / rows_per_file).alias("_files"))
+    )
+    folder = F.struct(*FACT_PARTITION_COLUMNS)
+    spread = fact.join(large, folder.eqNullSafe(F.col("_folder")), "left")
+    file_number = F.pmod(F.xxhash64("cicid", "admission_number"), F.coalesce("_files", F.lit(1)))
+    dealt = spread.withColumn("_file", file_number).repartition(tasks, *FACT_PARTITION_COLUMNS, "_file")
+    return dealt.select(*[_checked_port() if c == "port_code" else c for c in FACT_COLUMNS])
+
+
+def write_fact_partitioned(fact: DataFrame, path: str, stored: bool = False) -> None:
+    """Overwrite the fact folder, partitioned by entry year, month and port.
 
+    The fact is first written to a scratch table, so that it is computed once
+    for counting and writing; ``stored`` says that it already is persisted.
+    """
+    spark, staging = fact.sparkSession, None
+    if not stored:
+        staging = scratch_path(spark, "fact")
+        fact.select(*FACT_COLUMNS).write.parquet(staging)
+        fact = spark.read.schema(FACT_SCHEMA).parquet(staging)
+    _write_folders(deal_by_partition(fact), path, "static")
+    if staging:
+        remove_own_path(spark, staging)
 
-def write_fact_partitioned(fact: DataFrame, path: str) -> None:
-    """Overwrite the fact folder, partitioned by entry year, month and port."""
-    prepare_fact_write(fact).write.mode("overwrite").partitionBy(*FACT_PARTITION_COLUMNS).parquet(path)
+
+def copy_fact(fact: DataFrame, path: str) -> None:
+    """Overwrite a fact folder with one that is already laid out: its files are taken over without a shuffle."""
+    _write_folders(fact.select(*FACT_COLUMNS), path, "static")
+
+
+def _write_folders(fact: DataFrame, path: str, overwrite: str) -> None:
+    """Write folders; ``static`` replaces the whole table, ``dynamic`` only the folders written."""
+    writer = fact.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+    writer.partitionBy(*FACT_PARTITION_COLUMNS).parquet(path)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -93,49 +136,30 @@ def replace_fact_months(new_rows: DataFrame, path: str, months: list[tuple[int |
     """Replace the listed delivery months of a written fact, leaving others untouched.
 
     ``new_rows`` holds the complete new content of those months (rows of
-    other months are ignored). It is first written once to a staging table
-    under the checkpoint root, partitioned by month, which cuts its lineage
-    and lets each month be rewritten from its own staged folder. Each month
-    folder ``entry_year=Y/entry_month=M`` is then overwritten as a whole, so
-    port partitions that no longer have rows disappear too, while every
-    other month keeps its files.
+    other months are ignored). It is first written to a staging table under
+    the checkpoint root, as it may be read from the very folders to replace.
+    All months are then written in one job that swaps folders in only when
+    every task has succeeded, and ports without rows left are emptied last.
+    If anything fails after staging, the staging table is kept and named in
+    the error: calling this function again with its rows finishes the work.
     """
-    spark = new_rows.sparkSession
-    wanted = None
-    for year, month in months:
-        cond = F.col("entry_year").eqNullSafe(F.lit(year).cast("int")) & F.col("entry_month").eqNullSafe(
-            F.lit(month).cast("int")
-        )
-        wanted = cond if wanted is None else wanted | cond
-    if wanted is None:
+    if not months:
         return
+    spark = new_rows.sparkSession
+    keys = spark.createDataFrame(list(months), "_year int, _month int")
+    in_months = F.col("entry_year").eqNullSafe(F.col("_year")) & F.col("entry_month").eqNullSafe(F.col("_month"))
     staging = scratch_path(spark, "fact-months")
-    (
-        new_rows.select(*FACT_COLUMNS)
-        .where(wanted)
-        .hint("rebalance", *FACT_PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .partitionBy(*FACT_PARTITION_COLUMNS)
-        .parquet(staging)
-    )
-    staged = read_fact(spark, staging)
+    new_rows.select(*FACT_COLUMNS).join(F.broadcast(keys), in_months, "left_semi").write.parquet(staging)
+    staged = spark.read.schema(FACT_SCHEMA).parquet(staging)
     try:
-        _overwrite_months(staged, path, months)
-    finally:
-        remove_own_path(spark, staging)
-
-
-def _overwrite_months(staged: DataFrame, path: str, months: list[tuple[int | None, int | None]]) -> None:
-    for year, month in months:
-        month_rows = staged.where(
-            F.col("entry_year").eqNullSafe(F.lit(year).cast("int"))
-            & F.col("entry_month").eqNullSafe(F.lit(month).cast("int"))
-        )
-        target = f"{path.rstrip('/')}/entry_year={_partition_value(year)}/entry_month={_partition_value(month)}"
-        (
-            month_rows.drop("entry_year", "entry_month")
-            .hint("rebalance", "port_code")
-            .write.mode("overwrite")
-            .partitionBy("port_code")
-            .parquet(target)
-        )
+        folders = [F.col(c) for c in FACT_PARTITION_COLUMNS]
+        old = read_fact(spark, path).join(F.broadcast(keys), in_months, "left_semi").select(*folders).distinct()
+        emptied = old.exceptAll(staged.select(*folders).distinct()).collect()
+        _write_folders(deal_by_partition(staged), path, "dynamic")
+        nothing = spark.createDataFrame([], FACT_SCHEMA).drop(*FACT_PARTITION_COLUMNS)
+        for row in emptied:
+            folder = "/".join(f"{c}={_partition_value(row[c])}" for c in FACT_PARTITION_COLUMNS)
+            nothing.write.mode("overwrite").parquet(_join(path, folder))
+    except Exception as error:
+        raise RuntimeError(f"months {list(months)} of {path} may be incomplete; their new rows are kept in {staging}") from error
+    remove_own_path(spark, staging)

@@ -10,10 +10,8 @@ so no row is lost or counted twice.
 Neither job uses a watermark: a record arriving months late must still
 update its day or be de-duplicated against earlier copies. The daily count
 keeps one state row per (port, day), which the calendar and the code book
-bound. Exact de-duplication of whole arrival rows keeps every distinct row
-in state; the RocksDB state store keeps that on local disk of the executors
-with checkpointed changelogs, rather than in the JVM heap. Both are
-streaming aggregations, which combine equal keys on the map side first.
+bound. The fact stream keeps no state: the keys of rows seen before lie in
+files by delivery month.
 """
 
 from __future__ import annotations
@@ -25,8 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from starforge.functions import sas_date
 from starforge.operators.facts import CodeDimensions, fact_immigration, staged_columns
 from starforge.schemas import ARRIVALS_COLUMNS, ARRIVALS_SCHEMA, FACT_PARTITION_COLUMNS
+from starforge.session import remove_own_path, scratch_path
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keys of arrival rows that earlier batches held.
+SEEN_SCHEMA = "row_key string, batch_id long, month long"
 # Files per micro-batch: bounds the work and the state changes of one batch.
 DEFAULT_FILES_PER_TRIGGER = 200
 
@@ -39,11 +39,6 @@ def arrival_file_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB; takes effect for queries started afterwards."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
 def daily_port_counts(arrivals: DataFrame) -> DataFrame:
     """Arrival records per (port_code, arrival_date), repeats included."""
     rows = arrivals.select(F.col("i94port").alias("port_code"), sas_date("arrdate").alias("arrival_date"))
@@ -92,45 +87,44 @@ def start_incremental_fact_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
-    rocksdb_state: bool = True,
 ) -> StreamingQuery:
     """Add the fact rows of newly landed arrival files to a partitioned fact.
 
-    Whole-row de-duplication across files and batches is a streaming
-    aggregation keyed on the 28 staged columns, which, unlike streaming
-    ``dropDuplicates``, combines equal rows on the map side before the
-    shuffle, so a row repeated very many times never gathers in one task.
-    Each key keeps the time of the micro-batch that first and last saw it;
-    a key whose two times are equal is new in this batch and yields its
-    fact rows. The code lists are static and broadcast.
+    Equal rows share their delivery month, so repeats across batches are
+    found by looking up each batch's rows among the row keys already seen in
+    its months, kept in ``<checkpoint>-seen`` by month and batch; no state
+    stays in memory. The code lists are static.
 
     Each batch's fact rows go to partitions ``entry_year/entry_month/
-    port_code/batch_id=N`` with dynamic overwrite, so a replayed batch
-    replaces exactly what it wrote before; ``read_fact`` reads the table
-    and drops the batch level. With ``rocksdb_state`` the session keeps
-    streaming state in RocksDB (recorded in a new checkpoint).
+    port_code/batch_id=N`` with dynamic overwrite and its row keys to a folder
+    of their own, so a replayed batch replaces exactly what it wrote before;
+    ``read_fact`` reads the table and drops the batch level.
     """
-    if rocksdb_state:
-        use_rocksdb_state(spark)
     rows = staged_columns(arrival_file_stream(spark, source, max_files_per_trigger))
-    # In a stream, current_timestamp() is the time of the micro-batch, kept in
-    # the checkpoint so a replayed batch sees the same value.
-    stamped = rows.withColumn("_seen_at", F.current_timestamp())
-    seen = stamped.groupBy(*ARRIVALS_COLUMNS).agg(
-        F.min("_seen_at").alias("_first_seen"), F.max("_seen_at").alias("_last_seen")
-    )
-
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        new_rows = updates.where(F.col("_first_seen") == F.col("_last_seen")).select(*ARRIVALS_COLUMNS)
-        fact = fact_immigration(new_rows, dims).withColumn("batch_id", F.lit(batch_id))
-        (
-            fact.hint("rebalance", *FACT_PARTITION_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*FACT_PARTITION_COLUMNS, "batch_id")
-            .parquet(output)
-        )
-
-    writer = seen.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    seen_path = f"{checkpoint.rstrip('/')}-seen"
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    month = F.expr("coalesce(try_cast(i94yr * 100 + i94mon AS BIGINT), -1) AS month")
+    row_key = F.sha2(F.to_json(F.struct(*ARRIVALS_COLUMNS), {"ignoreNullFields": "false"}), 256).alias("row_key")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session, staging = batch.sparkSession, scratch_path(spark, "stream-batch")
+        # Repeats within the batch collapse before the shuffle.
+        batch.groupBy(*ARRIVALS_COLUMNS).agg(F.lit(1).alias("_once")).select(*ARRIVALS_COLUMNS, month, row_key).write.parquet(staging)
+        staged = session.read.parquet(staging)
+        new_rows = staged
+        if batch_id:
+            months = [r["month"] for r in staged.select("month").distinct().collect()]
+            seen = session.read.schema(SEEN_SCHEMA).parquet(seen_path)
+            seen = seen.where(F.col("month").isin(months) & (F.col("batch_id") < batch_id)).select("row_key")
+            new_rows = staged.join(seen, "row_key", "left_anti")
+        fact = fact_immigration(new_rows.select(*ARRIVALS_COLUMNS), dims).withColumn("batch_id", F.lit(batch_id))
+        writer = fact.repartition(tasks, *FACT_PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*FACT_PARTITION_COLUMNS, "batch_id").parquet(output)
+        keys = new_rows.select("row_key", "month", F.lit(batch_id).cast("long").alias("batch_id"))
+        writer = keys.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch_id", "month").parquet(seen_path)
+        remove_own_path(session, staging)
+
+    writer = rows.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -158,8 +158,10 @@ def test_checks_fail_on_empty_table(spark, book):
     star = _star(spark, book, [])
     report = {r.table_name: r.passed for r in Q.check_not_empty(star.tables()).collect()}
     assert report["fact_immigration"] is False and report["dim_visa"] is True
-    with pytest.raises(Q.QualityCheckError):
-        Q.assert_checks_pass(Q.quality_report(star.tables()))
+    with pytest.raises(Q.QualityCheckError) as error:
+        Q.checked_report(Q.quality_report(star.tables()))
+    assert {row["check"] for row in error.value.report} == set(Q.quality_report(star.tables()))
+    assert 0 < len(error.value.failures) < len(error.value.report)
 
 
 def test_orphan_codes_are_reported(spark, book):
