@@ -52,7 +52,7 @@ def shared_anchors(texts: DataFrame) -> DataFrame:
             same = keys[1:] == keys[:-1]
             kept = np.append(same, False) | np.insert(same, 0, known)
             yield from table.slice(0, len(table) - 1).filter(pa.array(kept[:-1])).select(["id", "place"]).combine_chunks().to_batches()
-            held = table.slice(len(table) - 1).set_column(table.schema.get_field_index("known"), "known", pa.array([bool(kept[-1])]))
+            held = table.slice(len(table) - 1).set_column(3, table.schema.field("known"), pa.array([bool(kept[-1])]))
         if held is not None and held["known"][0].as_py():
             yield from held.select(["id", "place"]).combine_chunks().to_batches()
 
