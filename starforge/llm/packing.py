@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -17,7 +19,9 @@ from starforge.llm.tables import read_table, stored
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 # Distinct words a worker remembers the ids of; beyond it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+# Between a letter and ASCII punctuation other than an apostrophe the tokenizer always splits.
+WORD_END = re.compile(r"(?<=[A-Za-z\u00C0-\u024F])(?=[!-&(-/:-@\[-`{-~])")
 
 _tokenizers: dict[str, WordIds] = {}
 
@@ -36,6 +40,10 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def encode(self, text: str) -> bytes:
+        # Small letters without punctuation repeat more often. Texts where that could
+        # change the ids (special tokens, letters whose small form depends on others) stay as they are.
+        if "<|" not in text and "\u03A3" not in text and "\u0130" not in text and unicodedata.is_normalized("NFC", text):
+            text = WORD_END.sub(" ", text).lower()
         words = text.replace("\n", " ").split(" ")
         try:
             return b"".join(map(self.__getitem__, words))

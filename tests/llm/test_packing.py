@@ -21,7 +21,7 @@ needs_tokenizer = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKE
 def test_round_trip(make_docs):
     from tokenizers import Tokenizer
 
-    texts = [None, "", "Hello,  world!\n\tSo it's 42.", "café é ̈ <|endoftext|> \x1c x y", "a b c " * 900]
+    texts = [None, "", "Hello,  world!\n\tSo it's 42.", "café é ̈ <|endoftext|> \x1c x y", "a b c " * 900, "A,b. (C) it's 'Tis x_y e\u0301! \u039F\u03A3 \u0130x 3rd,4 a<|endoftext|>b!?...", "\u00C9t\u00E9, don't; WE'LL!! go... a-b's", "e\u0301,x"]
     texts += ["some words here " * n for n in range(1, 60)] + ["", "same", "same"]
     tokenizer, sequences, pieces = Tokenizer.from_file(TOKENIZER), defaultdict(dict), defaultdict(dict)
     for row in pack_documents(make_docs(texts), TOKENIZER, capacity=128).collect():
