@@ -66,6 +66,11 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return found.withColumnRenamed("id", id_column)
 
 
+def _count(kind: str):
+    """Number of spans of one kind."""
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def _listed(spans):
     """Spans as text: kind:start:end, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
@@ -74,7 +79,7 @@ def _listed(spans):
 def secrets_found(spark: SparkSession, root: str) -> DataFrame:
     """Counts of secrets per document, their spans, and a digest of those found by fixed patterns."""
     found = scan_secrets(read_table(spark, root, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [_count(kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select(
         "doc_id", *counts,
         F.sha2(_listed(F.filter("spans", lambda s: s["kind"] != "strong")), 256).alias("base_sha256"),
