@@ -18,6 +18,7 @@ from starforge.operators import audits as U
 from starforge.operators import models as M
 from starforge.operators import quality as Q
 from starforge.operators.dimensions import city_totals as _city_totals
+from starforge.operators.facts import staged_columns
 from starforge.plans.star import Star
 from starforge.sources import labels as L
 from starforge.sources.tables import read_table
@@ -176,6 +177,11 @@ def visa_class_mix(spark: SparkSession, root: str) -> DataFrame:
     return A.visa_class_mix(_star(spark, root).fact_immigration)
 
 
+def visitors_present(spark: SparkSession, root: str, first_day: str = "2016-01-01", last_day: str = "2016-12-31") -> DataFrame:
+    """Visitors present in each destination state on each day."""
+    return A.visitors_present(_star(spark, root).fact_immigration, first_day, last_day)
+
+
 def port_airports(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return A.port_airports(s.dim_port, s.dim_airport)
@@ -185,12 +191,13 @@ def port_airports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_not_empty(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_not_empty(_star(spark, root).tables())
+    s = _star(spark, root)
+    return Q.check_not_empty(s.tables() | {"fact_immigration": s.matched_arrivals})
 
 
 def check_domain_cardinality(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
-    return Q.check_domain_cardinality(s.fact_immigration, s.tables())
+    return Q.check_domain_cardinality(s.matched_arrivals, s.tables())
 
 
 def check_referential_integrity(spark: SparkSession, root: str) -> DataFrame:
@@ -202,6 +209,27 @@ def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_primary_keys(_star(spark, root).tables())
 
 
+def star_quality_report(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """All four checks written as one report table, whether they pass or fail, and read back.
+
+    Without ``output_root`` the report goes to a fresh folder under the
+    checkpoint root.
+    """
+    from starforge.session import scratch_path
+
+    s = _star(spark, root)
+    checks = {
+        "check_not_empty": Q.check_not_empty(s.tables() | {"fact_immigration": s.matched_arrivals}),
+        "check_domain_cardinality": Q.check_domain_cardinality(s.matched_arrivals, s.tables()),
+        "check_referential_integrity": Q.check_referential_integrity(s.fact_immigration, s.tables(), s.code_row_bound),
+        "check_primary_keys": Q.check_primary_keys({n: t for n, t in s.tables().items() if n != "fact_immigration"}),
+    }
+    target = f"{(output_root or scratch_path(spark, 'report')).rstrip('/')}/star_quality_report"
+    report = Q.report_table(checks)
+    report.coalesce(1).write.mode("overwrite").parquet(target)
+    return spark.read.schema(report.schema).parquet(target)
+
+
 def arrivals_rejected(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return U.arrivals_rejected(s.staged_arrivals, s.code_dimensions)
@@ -222,7 +250,7 @@ def unmatched_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_arrival_version(spark: SparkSession, root: str) -> DataFrame:
-    return U.latest_arrival_version(_star(spark, root).staged_arrivals)
+    return U.latest_arrival_version(staged_columns(read_table(spark, root, "arrivals")))
 
 
 def late_arrivals_report(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
@@ -244,7 +272,7 @@ def unmatched_cities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_admissions(spark: SparkSession, root: str) -> DataFrame:
-    return X.approx_distinct_admissions(_star(spark, root).fact_immigration)
+    return X.approx_distinct_admissions(_star(spark, root).matched_arrivals)
 
 
 def approx_stay_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -452,7 +480,7 @@ def distinct_count(spark: SparkSession, root: str) -> DataFrame:
     """Distinct values of each fact code column, NULL counting as one value."""
     from starforge.operators.quality import FACT_CODE_LOOKUPS, _stack
 
-    fact = _star(spark, root).fact_immigration
+    fact = _star(spark, root).matched_arrivals
     stacked = _stack(fact, [(c, c) for c, _, _ in FACT_CODE_LOOKUPS], "fact_column", "value")
     return stacked.distinct().groupBy("fact_column").agg(F.count(F.lit(1)).alias("distinct_values"))
 

@@ -163,6 +163,34 @@ def age_band_profile(fact: DataFrame) -> DataFrame:
     return counts.select("age_band", "gender", "travelers", (F.col("travelers") / total).alias("share"))
 
 
+def visitors_present(fact: DataFrame, first_day: str = "2016-01-01", last_day: str = "2016-12-31") -> DataFrame:
+    """Visitors present in each destination state on each day of a period.
+
+    A stay counts on every day from arrival to departure, both included; stays
+    without both dates or ending before they began are left out. Stays become
+    one arrival and one leaving change, summed per state and day before
+    anything is ordered, so the running sum sees at most one row per state and
+    day, however long the stays are.
+    """
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    stays = fact.where(
+        (F.col("departure_date") >= F.col("arrival_date")) & (F.col("arrival_date") <= last) & (F.col("departure_date") >= first)
+    )
+    changes = F.inline(
+        F.array(
+            F.struct(F.greatest("arrival_date", first).alias("day"), F.lit(1).alias("change")),
+            F.struct(F.date_add(F.least("departure_date", last), 1).alias("day"), F.lit(-1).alias("change")),
+        )
+    )
+    per_day = stays.select("us_state_code", changes).groupBy("us_state_code", "day").agg(F.sum("change").alias("change"))
+    by_day = Window.partitionBy("us_state_code").orderBy("day")
+    spans = per_day.select(
+        "us_state_code", "day", F.sum("change").over(by_day).alias("present"), F.lead("day").over(by_day).alias("next_day")
+    )
+    days = F.explode(F.sequence("day", F.date_sub("next_day", 1))).alias("day")
+    return spans.where(F.col("present") > 0).select("us_state_code", days, "present")
+
+
 def stay_length_stats(fact: DataFrame) -> DataFrame:
     """Stay length per visa category: count, min, max, mean and median days.
 
@@ -179,12 +207,17 @@ def stay_length_stats(fact: DataFrame) -> DataFrame:
     )
 
 
-def overstay_flags(fact: DataFrame, as_of: str = "2016-12-31") -> DataFrame:
-    """Fact rows with an admitted-until date, flagged when the traveler overstayed."""
+def overstayed(as_of: str = "2016-12-31") -> Column:
+    """Whether a traveler left after the admitted-until date, or had not left when it had passed."""
     limit = F.col("entry_date")
     dep = F.col("departure_date")
     over = (dep > limit) | (dep.isNull() & (limit < F.lit(as_of).cast("date")))
-    return fact.where(limit.isNotNull()).withColumn("overstay", F.coalesce(over, F.lit(False)))
+    return F.coalesce(over, F.lit(False))
+
+
+def overstay_flags(fact: DataFrame, as_of: str = "2016-12-31") -> DataFrame:
+    """Fact rows with an admitted-until date, flagged when the traveler overstayed."""
+    return fact.where(F.col("entry_date").isNotNull()).withColumn("overstay", overstayed(as_of))
 
 
 def overstay_report(fact: DataFrame, as_of: str = "2016-12-31") -> DataFrame:

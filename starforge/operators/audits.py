@@ -108,18 +108,20 @@ def repeat_admissions(fact: DataFrame) -> DataFrame:
     )
 
 
-def latest_arrival_version(staged: DataFrame) -> DataFrame:
+def latest_arrival_version(arrivals: DataFrame) -> DataFrame:
     """One current version per record id: the latest delivered.
 
-    The greatest ``dtadfile`` wins; ties go to a known departure date, then
-    the later one, then the greater admission number. Written as a ``max``
-    over a struct, which aggregates partially on each partition, so a record
-    id with very many versions never gathers in one task.
+    ``arrivals`` are staged rows, which may still hold repeats: picking one row
+    per id removes them, so they need no de-duplication before. The greatest
+    ``dtadfile`` wins; ties go to a known departure date, then the later one,
+    then the greater admission number. Written as a ``max`` over a struct,
+    which aggregates partially (after a sort) on each partition, so a record id
+    with very many versions never gathers in one task.
     """
     order = ["dtadfile", "depdate", "admnum"]
     rest = [c for c in ARRIVALS_COLUMNS if c not in order and c != "cicid"]
     latest = (
-        staged.where(F.col("cicid").isNotNull())
+        arrivals.where(F.col("cicid").isNotNull())
         .groupBy("cicid")
         .agg(F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_v"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starforge.functions import latitude, longitude, mask_invalid_names, port_city, port_state, region_state
 from starforge.operators.cleansing import dedupe_rows, drop_all_null, drop_null_any, exclude_codes
 from starforge.operators.joins import broadcast_bounded
+from starforge.schemas import DIMENSION_SCHEMAS
 from starforge.sources.labels import code_list
 
 # Population columns summed per city, with the name each takes in the output.
@@ -63,12 +64,14 @@ def dim_country(codes: DataFrame) -> DataFrame:
     return dedupe_rows(drop_null_any(countries))
 
 
-def dim_airport(airport_codes: DataFrame) -> DataFrame:
+def dim_airport(airport_codes: DataFrame, longitude_first: bool = False) -> DataFrame:
     """Airports with a state code from the region and coordinates split in two.
 
     Whole-row repeats and all-NULL rows are removed; nothing is filtered by
-    type, country or continent.
+    type, country or continent. ``longitude_first`` tells how the coordinates
+    are ordered.
     """
+    first, second = ("longitude", "latitude") if longitude_first else ("latitude", "longitude")
     airports = airport_codes.select(
         "ident",
         "type",
@@ -81,9 +84,9 @@ def dim_airport(airport_codes: DataFrame) -> DataFrame:
         "iata_code",
         "local_code",
         region_state("iso_region").alias("state_code"),
-        latitude("coordinates").alias("latitude"),
-        longitude("coordinates").alias("longitude"),
-    )
+        latitude("coordinates").alias(first),
+        longitude("coordinates").alias(second),
+    ).select(*[f.name for f in DIMENSION_SCHEMAS["dim_airport"].fields])
     return dedupe_rows(drop_all_null(airports))
 
 

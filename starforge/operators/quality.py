@@ -145,6 +145,24 @@ def quality_report(star_tables: dict[str, DataFrame], row_bound: int | None = No
     }
 
 
+def report_table(report: dict[str, DataFrame]) -> DataFrame:
+    """All rows of the four checks in one form: what was observed, what was expected, and the verdict."""
+    shapes = {
+        "check_not_empty": ("table_name", "NULL", "has_rows", "1"),
+        "check_domain_cardinality": ("'fact_immigration'", "fact_column", "fact_distinct", "dimension_distinct"),
+        "check_referential_integrity": ("'fact_immigration'", "fact_column", "orphan_rows", "0"),
+        "check_primary_keys": ("table_name", "key_column", "null_keys + duplicated_keys", "0"),
+    }
+    parts = [
+        report[check].selectExpr(
+            f"'{check}' AS check_name", f"{table} AS table_name", f"CAST({column} AS STRING) AS column_name",
+            f"CAST({observed} AS BIGINT) AS observed", f"CAST({expected} AS BIGINT) AS expected", "passed",
+        )
+        for check, (table, column, observed, expected) in shapes.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def full_report(report: dict[str, DataFrame]) -> list[dict]:
     """Every row of every check, passed or failed: check, subject, passed and details (a few rows each)."""
     rows = []

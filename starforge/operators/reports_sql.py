@@ -253,6 +253,41 @@ CHECK_PRIMARY_KEYS = with_star(
 SELECT table_name, key_column, null_keys, duplicated_keys, null_keys = 0 AND duplicated_keys = 0 AS passed FROM keys"""
 )
 
+# All rows of the four checks in one form.
+STAR_QUALITY_REPORT = f"""SELECT 'check_not_empty' AS check_name, table_name, CAST(NULL AS VARCHAR) AS column_name,
+    CAST(has_rows AS BIGINT) AS observed, CAST(1 AS BIGINT) AS expected, passed FROM ({CHECK_NOT_EMPTY})
+UNION ALL SELECT 'check_domain_cardinality', 'fact_immigration', fact_column, fact_distinct, dimension_distinct, passed
+    FROM ({CHECK_DOMAIN_CARDINALITY})
+UNION ALL SELECT 'check_referential_integrity', 'fact_immigration', fact_column, orphan_rows, 0, passed
+    FROM ({CHECK_REFERENTIAL_INTEGRITY})
+UNION ALL SELECT 'check_primary_keys', table_name, key_column, null_keys + duplicated_keys, 0, passed
+    FROM ({CHECK_PRIMARY_KEYS})"""
+
+# Distinct values of each fact code column, and rows of each star table.
+DISTINCT_COUNT = f"SELECT fact_column, fact_distinct AS distinct_values FROM ({CHECK_DOMAIN_CARDINALITY})"
+ROW_COUNT = with_star(
+    """SELECT 'dim_travel_mode' AS table_name, count(*) AS rows FROM dim_travel_mode
+UNION ALL SELECT 'dim_state', count(*) FROM dim_state
+UNION ALL SELECT 'dim_visa', count(*) FROM dim_visa
+UNION ALL SELECT 'dim_port', count(*) FROM dim_port
+UNION ALL SELECT 'dim_country', count(*) FROM dim_country
+UNION ALL SELECT 'dim_airport', count(*) FROM dim_airport
+UNION ALL SELECT 'dim_city_demographics', count(*) FROM dim_city_demographics
+UNION ALL SELECT 'fact_immigration', count(*) FROM fact_immigration"""
+)
+
+# Airports with region and coordinates split out, repeats kept.
+AIRPORTS_SPLIT = with_star("SELECT * FROM airport_split")
+
+# Every day of every valid stay, counted per state.
+VISITORS_PRESENT = with_star(
+    """SELECT us_state_code, CAST(day AS DATE) AS day, count(*) AS present FROM (
+    SELECT us_state_code, unnest(generate_series(greatest(arrival_date, DATE '2016-01-01'),
+        least(departure_date, DATE '2016-12-31'), INTERVAL 1 DAY)) AS day
+    FROM fact_immigration WHERE departure_date >= arrival_date
+) GROUP BY ALL"""
+)
+
 # Audits -----------------------------------------------------------------------
 
 _DEC = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.operators.dimensions import dim_airport
 from starforge.operators.quality import REPORT_SCHEMA, checked_report, quality_report
 from starforge.plans.star import Star
 from starforge.schemas import DIMENSION_NAMES, STAR_TABLES
@@ -49,6 +50,13 @@ def publish_checked_star(star: Star, output_root: str) -> DataFrame:
     return read_back_counts(spark, output_root, STAR_TABLES)
 
 
+def load_airport_export(
+    spark: SparkSession, path: str, sep: str = ",", quote: str | None = '"', longitude_first: bool = True
+) -> DataFrame:
+    """The airport dimension from an export with quoted fields and the longitude written first."""
+    return dim_airport(read_airports_csv(spark, path, sep, quote), longitude_first)
+
+
 def build_star_schema(
     spark: SparkSession,
     labels_path: str,
@@ -58,6 +66,7 @@ def build_star_schema(
     output_root: str,
     sas_path: str | None = None,
     airports_sep: str = ";",
+    airports_quote: str | None = None,
 ) -> DataFrame:
     """Run the whole job from files: code-book text, arrival Parquet (or SAS7BDAT
     when the Parquet location is missing and ``sas_path`` is given), and the
@@ -69,6 +78,6 @@ def build_star_schema(
         label_files=read_label_documents(spark, labels_path),
         arrivals=arrivals,
         city_demographics=read_demographics_csv(spark, demographics_path),
-        airport_codes=read_airports_csv(spark, airports_path, airports_sep),
+        airport_codes=read_airports_csv(spark, airports_path, airports_sep, airports_quote),
     )
     return publish_checked_star(star, output_root)

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators import dimensions as D
-from starforge.operators.facts import CodeDimensions, fact_immigration, stage_arrivals
+from starforge.operators.facts import CodeDimensions, fact_immigration, stage_arrivals, staged_columns
 from starforge.sources.labels import label_codes
 from starforge.sources.tables import RawTables
 
@@ -99,6 +99,11 @@ class Star:
     def fact_immigration(self) -> DataFrame:
         return fact_immigration(self.staged_arrivals, self.code_dimensions)
 
+    @cached_property
+    def matched_arrivals(self) -> DataFrame:
+        """Fact rows before repeats are removed, for questions that repeats don't change; needs no shuffle."""
+        return fact_immigration(staged_columns(self.arrivals), self.code_dimensions)
+
     def table(self, name: str) -> DataFrame:
         """A star table by name, for example ``'dim_port'`` or ``'fact_immigration'``."""
         return getattr(self, name)

@@ -7,6 +7,7 @@ import pytest
 from starforge import jobs
 from starforge.operators import reports_sql as R
 from starforge.operators import star_sql as S
+from starforge.plans.views import SAMPLE_ANALYST_SQL
 from starforge.sources import labels_sql as LS
 from tests.compare import assert_same
 
@@ -56,6 +57,12 @@ CASES = {
     "admitted_until_audit": (jobs.admitted_until_audit, R.ADMITTED_UNTIL_AUDIT),
     "unmatched_cities": (jobs.unmatched_cities, R.UNMATCHED_CITIES),
     "visa_class_mix": (jobs.visa_class_mix, R.VISA_CLASS_MIX),
+    "visitors_present": (jobs.visitors_present, R.VISITORS_PRESENT),
+    "star_quality_report": (jobs.star_quality_report, R.STAR_QUALITY_REPORT),
+    "distinct_count": (jobs.distinct_count, R.DISTINCT_COUNT),
+    "row_count": (jobs.row_count, R.ROW_COUNT),
+    "drop_columns": (jobs.drop_columns, R.AIRPORTS_SPLIT),
+    "sql_over_views": (jobs.sql_over_views, S.with_star(SAMPLE_ANALYST_SQL)),
 }
 
 

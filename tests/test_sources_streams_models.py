@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starforge.operators import approx as X
 from starforge.operators import analytics as A
 from starforge.operators import models as M
+from starforge.plans.build import load_airport_export
 from starforge.plans.star import Star
 from starforge.schemas import ARRIVALS_COLUMNS
 from starforge.sinks.parquet import read_fact
@@ -147,7 +148,7 @@ def test_forecast_matches_least_squares_by_brute_force(spark, tables_dir):
     monthly = M.monthly_port_arrivals(fact).toPandas()
     got = {r.port_code: r for r in M.arrivals_forecast(fact).collect()}
     for port, g in list(monthly.groupby("port_code"))[:25]:
-        t = np.arange(g.t.min(), g.t.max() + 1)
+        t = np.arange(g.t.min(), monthly.t.max() + 1)
         y = np.zeros(len(t))
         y[(g.t - g.t.min()).to_numpy()] = g.arrivals.to_numpy()
         slope, intercept = np.polyfit(t - t[0], y, 1) if len(t) > 1 else (0.0, y[0])
@@ -155,6 +156,25 @@ def test_forecast_matches_least_squares_by_brute_force(spark, tables_dir):
         assert got[port].forecast_arrivals == pytest.approx(expected, rel=1e-6, abs=1e-6)
 
 
+def test_forecast_of_a_port_that_fell_silent(spark):
+    rows = [("AAA", 2016, m) for m in range(1, 13)] + [("BBB", 2016, m) for m in (1, 1, 1, 2)]
+    got = {r.port_code: r for r in M.arrivals_forecast(spark.createDataFrame(rows, "port_code string, entry_year int, entry_month int")).collect()}
+    assert {(r.forecast_year, r.forecast_month) for r in got.values()} == {(2017, 1)}
+    assert got["AAA"].forecast_arrivals == pytest.approx(1)
+    assert got["BBB"].forecast_arrivals == 0 and got["BBB"].last_arrivals == 0
+
+
+def test_quoted_export_with_longitude_first(spark, scratch):
+    # Made-up airports with separators, quotes and a line break inside fields.
+    header = "a,b,c,d,e,f,g,h,i,j,k,l\n"
+    rows = 'K1,small,"Bar ""X"", North",12.5,NA,US,US-NY,"Two\nLines",,,,"-74.25, 40.5"\nK2,small, Plain ,,NA,US,US-PA,"",,,,40.5\n'
+    with open(f"{scratch}/airports.csv", "w") as file:
+        file.write(header + rows)
+    first, second = load_airport_export(spark, f"{scratch}/airports.csv").orderBy("ident").collect()
+    assert (first.name, first.municipality, first.longitude, first.latitude) == ('Bar "X", North', "Two\nLines", -74.25, 40.5)
+    assert (second.name, second.municipality, second.longitude, second.latitude) == (" Plain ", None, 40.5, None)
+
+
 def test_airport_clusters_cover_every_placed_airport(spark, tables_dir):
     dim = Star.from_root(spark, str(tables_dir / "sf0.001")).dim_airport
     clusters = M.airport_clusters(dim, k=4).collect()
@@ -163,8 +183,17 @@ def test_airport_clusters_cover_every_placed_airport(spark, tables_dir):
     assert all(-90 <= c.center_latitude <= 90 and -180 <= c.center_longitude <= 180 for c in clusters)
 
 
-def test_overstay_classifier_beats_the_base_rate_on_held_out_rows(spark, tables_dir):
-    fact = Star.from_root(spark, str(tables_dir / "sf0.01")).fact_immigration
+def test_overstay_classifier_learns_a_planted_signal(spark):
+    # Made-up stays: travelers through port BAD mostly overstay, others rarely; every tenth has no limit.
+    n = F.col("id")
+    bad = n % 3 == 0
+    late = F.when(bad, n % 7 != 0).otherwise(n % 7 == 0)
+    fact = spark.range(3000).select(
+        n.cast("double").alias("cicid"), n.alias("admission_number"), F.when(bad, "BAD").otherwise("GUD").alias("port_code"),
+        F.lit("2").alias("visa_type_code"), F.lit("1").alias("travel_mode_code"), F.lit("101").alias("origin_country_code"),
+        (n % 60).cast("int").alias("age"), F.when(n % 10 != 0, F.to_date(F.lit("2016-06-10"))).alias("entry_date"),
+        F.when(late, F.to_date(F.lit("2016-07-01"))).otherwise(F.to_date(F.lit("2016-06-01"))).alias("departure_date"),
+    )
     rows = M.overstay_features(fact).where(F.col("label").isNotNull())
     train, test = rows.randomSplit([0.8, 0.2], seed=3)
     model = M.overstay_pipeline().fit(train)
@@ -173,8 +202,9 @@ def test_overstay_classifier_beats_the_base_rate_on_held_out_rows(spark, tables_
     eps = 1e-9
     loss = -np.mean(scored.label * np.log(scored.p + eps) + (1 - scored.label) * np.log(1 - scored.p + eps))
     base_loss = -np.mean(scored.label * np.log(base) + (1 - scored.label) * np.log(1 - base))
-    assert loss <= base_loss * 1.02
-    assert M.overstay_classifier(fact).count() == fact.count()
+    assert loss <= base_loss * 0.85
+    scores = M.overstay_classifier(fact)
+    assert scores.count() == 3000 and scores.where("overstay IS NULL").count() == 300
 
 
 def test_arrival_columns_are_declared_once():

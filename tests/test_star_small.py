@@ -198,6 +198,7 @@ def test_dim_airport_splits_and_dedupes(spark):
 
 def test_latest_version_prefers_later_delivery_then_known_departure(spark):
     from starforge.operators.audits import latest_arrival_version
+    from starforge.operators.facts import staged_columns
 
     rows = [
         _arrival(cicid=1.0, dtadfile="20160101", admnum=1.0),
@@ -206,7 +207,7 @@ def test_latest_version_prefers_later_delivery_then_known_departure(spark):
         _arrival(cicid=2.0, dtadfile=None, admnum=4.0),
         _arrival(cicid=None, dtadfile="20170101"),
     ]
-    latest = {r.cicid: r.admnum for r in latest_arrival_version(stage_arrivals(spark.createDataFrame(rows, ARRIVALS_SCHEMA))).collect()}
+    latest = {r.cicid: r.admnum for r in latest_arrival_version(staged_columns(spark.createDataFrame(rows, ARRIVALS_SCHEMA))).collect()}
     assert latest == {1.0: 3.0, 2.0: 4.0}
 
 
