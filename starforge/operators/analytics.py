@@ -163,23 +163,27 @@ def age_band_profile(fact: DataFrame) -> DataFrame:
     return counts.select("age_band", "gender", "travelers", (F.col("travelers") / total).alias("share"))
 
 
-def visitors_present(fact: DataFrame, first_day: str = "2016-01-01", last_day: str = "2016-12-31") -> DataFrame:
-    """Visitors present in each destination state on each day of a period.
-
-    A stay counts on every day from arrival to departure, both included; stays
-    without both dates or ending before they began are left out. Stays become
-    one arrival and one leaving change, summed per state and day before
-    anything is ordered, so the running sum sees at most one row per state and
-    day, however long the stays are.
+def visitors_present(fact: DataFrame, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Visitors present in each destination state on each day.
+
+    All days of all stays are reported, or only those from ``first_day`` and
+    up to ``last_day`` where given. A stay counts on every day from arrival to
+    departure, both included; stays without both dates or ending before they
+    began are left out. Stays become one arrival and one leaving change,
+    summed per state and day before anything is ordered, so the running sum
+    sees at most one row per state and day, however long the stays are.
     """
-    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
-    stays = fact.where(
-        (F.col("departure_date") >= F.col("arrival_date")) & (F.col("arrival_date") <= last) & (F.col("departure_date") >= first)
-    )
+    stays, begin, end = fact.where(F.col("departure_date") >= F.col("arrival_date")), F.col("arrival_date"), F.col("departure_date")
+    if first_day is not None:
+        first = F.lit(first_day).cast("date")
+        stays, begin = stays.where(F.col("departure_date") >= first), F.greatest(begin, first)
+    if last_day is not None:
+        last = F.lit(last_day).cast("date")
+        stays, end = stays.where(F.col("arrival_date") <= last), F.least(end, last)
     changes = F.inline(
         F.array(
-            F.struct(F.greatest("arrival_date", first).alias("day"), F.lit(1).alias("change")),
-            F.struct(F.date_add(F.least("departure_date", last), 1).alias("day"), F.lit(-1).alias("change")),
+            F.struct(begin.alias("day"), F.lit(1).alias("change")),
+            F.struct(F.date_add(end, 1).alias("day"), F.lit(-1).alias("change")),
         )
     )
     per_day = stays.select("us_state_code", changes).groupBy("us_state_code", "day").agg(F.sum("change").alias("change"))

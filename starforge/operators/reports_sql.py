@@ -282,8 +282,7 @@ AIRPORTS_SPLIT = with_star("SELECT * FROM airport_split")
 # Every day of every valid stay, counted per state.
 VISITORS_PRESENT = with_star(
     """SELECT us_state_code, CAST(day AS DATE) AS day, count(*) AS present FROM (
-    SELECT us_state_code, unnest(generate_series(greatest(arrival_date, DATE '2016-01-01'),
-        least(departure_date, DATE '2016-12-31'), INTERVAL 1 DAY)) AS day
+    SELECT us_state_code, unnest(generate_series(arrival_date, departure_date, INTERVAL 1 DAY)) AS day
     FROM fact_immigration WHERE departure_date >= arrival_date
 ) GROUP BY ALL"""
 )

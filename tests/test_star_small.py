@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.operators import analytics as A
 from starforge.operators import dimensions as D
 from starforge.operators import quality as Q
 from starforge.operators.facts import stage_arrivals
@@ -241,3 +242,15 @@ def test_dedupe_is_idempotent_and_keeps_one_copy(spark):
     once = dedupe_rows(df)
     assert sorted(map(tuple, dedupe_rows(once).collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
     assert once.count() == df.distinct().count()
+
+
+def test_visitors_present_covers_every_day_of_every_stay(spark):
+    stays = [("NY", "2015-12-30", "2016-01-01"), ("NY", "2016-12-31", "2017-01-02"), ("NY", "2019-05-05", "2019-05-05"), ("NY", "2016-03-02", "2016-03-01")]
+    fact = spark.createDataFrame(stays, "us_state_code string, arrival string, departure string").selectExpr(
+        "us_state_code", "CAST(arrival AS DATE) AS arrival_date", "CAST(departure AS DATE) AS departure_date"
+    )
+    days = lambda *period: sorted(str(r.day) for r in A.visitors_present(fact, *period).collect())
+    every = ["2015-12-30", "2015-12-31", "2016-01-01", "2016-12-31", "2017-01-01", "2017-01-02", "2019-05-05"]
+    assert days() == every
+    assert days("2016-01-01", "2017-01-01") == every[2:5]
+    assert days("2017-01-02") == every[5:]
