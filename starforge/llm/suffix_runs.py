@@ -58,6 +58,47 @@ class Anchors:
         self.rows, self.keys = rows[self.at], hashes[self.at]
 
 
+def served(around: np.ndarray, nearest: np.ndarray, farthest: np.ndarray) -> np.ndarray:
+    """The LEFT bytes before and LENGTH bytes from each anchor, zero where no string it serves reaches."""
+    place = np.arange(LEFT + LENGTH)
+    return around * ((place >= LEFT - farthest[:, None]) & (place < LEFT + LENGTH - nearest[:, None]))
+
+
+def copies(around: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the served bytes, and which anchors repeat those of an earlier one exactly.
+
+    ``marks`` holds id, place, nearest and farthest of every anchor. All
+    strings of a repeated anchor are repeats themselves.
+    """
+    words = np.hstack([np.ascontiguousarray(around).view(np.uint64), marks[:, 2:].astype(np.uint64)])
+    hashes = mixed(words @ _EXACT[: words.shape[1]])
+    order = np.lexsort((marks[:, 1], marks[:, 0], hashes))
+    again = np.zeros(len(order), bool)
+    again[order[1:]] = (words[order[1:]] == words[order[:-1]]).all(axis=1)
+    return hashes, again
+
+
+def single_strings(around: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row for every string that the anchors serve, in place of one for each anchor."""
+    many = marks[:, 3] - marks[:, 2] + 1
+    rows = np.repeat(np.arange(len(marks)), many)
+    back = marks[rows, 2] + np.arange(len(rows)) - np.repeat(np.cumsum(many) - many, many)
+    return served(around[rows], back, back), np.stack([marks[rows, 0], marks[rows, 1], back, back], axis=1)
+
+
+def covering(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte ranges of texts with those that overlap or touch made one."""
+    if not len(ids):
+        return ids, starts, ends
+    order = np.lexsort((starts, ids))
+    ids, starts, ends = ids[order], starts[order], ends[order]
+    # Texts are laid end to end, so that ranges of different texts lie apart.
+    base = np.cumsum(np.append(False, ids[1:] != ids[:-1])) * (ends.max() + 1)
+    reach = np.maximum.accumulate(ends + base)
+    first = np.flatnonzero(np.append(True, (starts + base)[1:] > reach[:-1]))
+    return ids[first], starts[first], (reach - base)[np.append(first[1:], len(ids)) - 1]
+
+
 def shared_prefix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Leading bytes that rows of two matrices share."""
     differs = np.hstack([left != right, np.ones((len(left), 1), bool)])

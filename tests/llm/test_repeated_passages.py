@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from starforge.llm.repeated_passages import remove_repeated_passages
+import pytest
+
+from starforge.llm.repeated_passages import COMMON, remove_repeated_passages, sorted_runs
 
 
 def brute_force(texts):
@@ -22,7 +24,8 @@ def brute_force(texts):
     return out
 
 
-def test_matches_brute_force(make_docs):
+@pytest.mark.parametrize("common_from", [COMMON, 20, 1])
+def test_matches_brute_force(make_docs, common_from):
     draw = random.Random(11)
     word = lambda: "".join(draw.choice("abcdeé") for _ in range(draw.randint(1, 7)))
     passages = [" ".join(word() for _ in range(draw.randint(15, 60))) for _ in range(12)]
@@ -35,10 +38,20 @@ def test_matches_brute_force(make_docs):
             parts.append(draw.choice([passage, passage[cut:], passage[: -cut or None], " ".join(word() for _ in range(20))]))
         texts.append(draw.choice([" ", "\n", ""]).join(parts))
     texts += [None, "", "a" * 99, "a" * 100, "a" * 350, "ab" * 200, "\0" * 130, "x" + "\0" * 130, texts[3], texts[3]]
-    found = {row.doc_id: row for row in remove_repeated_passages(make_docs(texts)).collect()}
+    found = {row.doc_id: row for row in remove_repeated_passages(make_docs(texts), common_from=common_from).collect()}
     for n, (size, runs, kept) in enumerate(brute_force(texts)):
         assert (found[n].n_bytes, len(found[n].removed), bytes(found[n].kept)) == (size, runs, kept), n
 
 
 def test_empty_table(make_docs):
     assert remove_repeated_passages(make_docs([])).count() == 0
+
+
+def test_common_passage_is_spread_over_buckets(make_docs):
+    draw = random.Random(5)
+    other = lambda: "".join(draw.choice("abcdefgh ") for _ in range(150))
+    passage = other() + other()
+    texts = make_docs([other() + passage + other() for _ in range(600)]).selectExpr("doc_id AS id", "text").coalesce(2)
+    runs = sorted_runs(texts, 32, common_from=100).filter("shared IS NOT NULL")
+    suffixes = [row.n for row in runs.selectExpr("bucket", "length(shared) AS n").groupBy("bucket").sum("n").toDF("bucket", "n").collect()]
+    assert max(suffixes) < 3 * sum(suffixes) / 32
