@@ -177,8 +177,8 @@ def visa_class_mix(spark: SparkSession, root: str) -> DataFrame:
     return A.visa_class_mix(_star(spark, root).fact_immigration)
 
 
-def visitors_present(spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
-    """Visitors present in each destination state on each day of any stay, or of a period."""
+def visitors_present(spark: SparkSession, root: str, first_day: str | None = "2016-01-01", last_day: str | None = "2016-12-31") -> DataFrame:
+    """Visitors present in each destination state on each day of a period; without its ends, on each day of any stay."""
     return A.visitors_present(_star(spark, root).fact_immigration, first_day, last_day)
 
 

@@ -14,23 +14,24 @@ from starforge.functions import (
     valid_birth_year_sql,
     whole_number_sql,
 )
-from starforge.operators.cleansing import dedupe_rows, drop_all_null
+from starforge.operators.cleansing import all_null, dedupe_rows
 from starforge.operators.joins import broadcast_bounded
 from starforge.schemas import ARRIVALS_COLUMNS
 
 
-def stage_arrivals(arrivals: DataFrame, birth_year_range: tuple[int, int] = (1900, 2016)) -> DataFrame:
+def stage_arrivals(arrivals: DataFrame, birth_year_range: tuple[int, int] = (1900, 2016), carried: tuple[str, ...] = ()) -> DataFrame:
     """Clean raw arrival records.
 
     Day numbers become dates, out-of-range birth years become NULL, rows
     that are all NULL are dropped and whole-row repeats are removed. The
     empty-row filter is a row property, so it runs before the one shuffle
-    that de-duplication needs.
+    that de-duplication needs. ``carried`` names further columns to keep; rows
+    that differ in them are no repeats.
     """
-    return dedupe_rows(staged_columns(arrivals, birth_year_range))
+    return dedupe_rows(staged_columns(arrivals, birth_year_range, carried))
 
 
-def staged_columns(arrivals: DataFrame, birth_year_range: tuple[int, int] = (1900, 2016)) -> DataFrame:
+def staged_columns(arrivals: DataFrame, birth_year_range: tuple[int, int] = (1900, 2016), carried: tuple[str, ...] = ()) -> DataFrame:
     """The row-wise part of staging: decoded dates, valid birth years, no empty rows."""
     low, high = birth_year_range
     derived = {
@@ -38,8 +39,8 @@ def staged_columns(arrivals: DataFrame, birth_year_range: tuple[int, int] = (190
         "depdate": sas_date_sql("depdate"),
         "biryear": valid_birth_year_sql("biryear", low, high),
     }
-    staged = arrivals.selectExpr(*[f"{derived[c]} AS {c}" if c in derived else f"`{c}`" for c in ARRIVALS_COLUMNS])
-    return drop_all_null(staged)
+    staged = arrivals.selectExpr(*[f"{derived[c]} AS {c}" if c in derived else f"`{c}`" for c in ARRIVALS_COLUMNS], *carried)
+    return staged.where(~all_null(ARRIVALS_COLUMNS))
 
 
 @dataclass
@@ -99,8 +100,8 @@ def match_codes(staged: DataFrame, dims: CodeDimensions) -> DataFrame:
     return matched
 
 
-def fact_columns(matched: DataFrame) -> DataFrame:
-    """The nineteen fact columns, renamed and typed."""
+def fact_columns(matched: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """The nineteen fact columns, renamed and typed, and any ``carried`` ones as they are."""
     return matched.selectExpr(
         f"{whole_number_sql('cicid', 'bigint')} AS cicid",
         f"{whole_number_sql('i94yr', 'int')} AS entry_year",
@@ -121,9 +122,10 @@ def fact_columns(matched: DataFrame) -> DataFrame:
         f"{whole_number_sql('admnum', 'bigint')} AS admission_number",
         "fltno AS flight_number",
         "visatype AS visa_type",
+        *carried,
     )
 
 
-def fact_immigration(staged: DataFrame, dims: CodeDimensions) -> DataFrame:
-    """The arrival fact: staged arrivals matching all five code lists, 19 columns."""
-    return fact_columns(match_codes(staged, dims))
+def fact_immigration(staged: DataFrame, dims: CodeDimensions, carried: tuple[str, ...] = ()) -> DataFrame:
+    """The arrival fact: staged arrivals matching all five code lists, 19 columns and any ``carried`` ones."""
+    return fact_columns(match_codes(staged, dims), carried)

@@ -284,7 +284,7 @@ VISITORS_PRESENT = with_star(
     """SELECT us_state_code, CAST(day AS DATE) AS day, count(*) AS present FROM (
     SELECT us_state_code, unnest(generate_series(arrival_date, departure_date, INTERVAL 1 DAY)) AS day
     FROM fact_immigration WHERE departure_date >= arrival_date
-) GROUP BY ALL"""
+) WHERE day BETWEEN DATE '2016-01-01' AND DATE '2016-12-31' GROUP BY ALL"""
 )
 
 # Audits -----------------------------------------------------------------------

@@ -59,21 +59,25 @@ def _checked_port() -> Column:
     return F.when(F.col("port_code") == "", F.raise_error(message)).otherwise(F.col("port_code")).alias("port_code")
 
 
-def deal_by_partition(fact: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Columns in declared order, each folder's rows in one task per ``rows_per_file`` rows.
+def deal_by_folder(rows: DataFrame, partitions: list[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Deal out rows so that each folder's are in one task per ``rows_per_file`` rows.
 
-    ``fact`` is counted first, so it should be a persisted or written table.
+    ``rows`` is counted first, so it should be a persisted or written table.
     """
-    spark = fact.sparkSession
+    spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     large = (
-        fact.groupBy(*FACT_PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_file)
-        .select(F.struct(*FACT_PARTITION_COLUMNS).alias("_folder"), F.ceil(F.col("_rows") / rows_per_file).alias("_files"))
+        rows.groupBy(*partitions).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_file)
+        .select(F.struct(*partitions).alias("_folder"), F.ceil(F.col("_rows") / rows_per_file).alias("_files"))
     )
-    folder = F.struct(*FACT_PARTITION_COLUMNS)
-    spread = fact.join(large, folder.eqNullSafe(F.col("_folder")), "left")
+    spread = rows.join(large, F.struct(*partitions).eqNullSafe(F.col("_folder")), "left")
     file_number = F.pmod(F.xxhash64("cicid", "admission_number"), F.coalesce("_files", F.lit(1)))
-    dealt = spread.withColumn("_file", file_number).repartition(tasks, *FACT_PARTITION_COLUMNS, "_file")
+    return spread.withColumn("_file", file_number).repartition(tasks, *partitions, "_file").select(*rows.columns)
+
+
+def deal_by_partition(fact: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """The fact dealt out by its partition columns, in declared column order."""
+    dealt = deal_by_folder(fact, FACT_PARTITION_COLUMNS, rows_per_file)
     return dealt.select(*[_checked_port() if c == "port_code" else c for c in FACT_COLUMNS])
 
 

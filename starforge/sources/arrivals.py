@@ -6,20 +6,24 @@ never depend on what a file happens to contain.
 
 from __future__ import annotations
 
-import io
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starforge.schemas import ARRIVALS_COLUMNS, ARRIVALS_SCHEMA
+from starforge.sources.sas import SasDataSource
+
 
-# SAS stores dates as days since this day; pandas turns date-formatted
-# columns into timestamps, which are mapped back to day numbers.
-_SAS_EPOCH = pd.Timestamp("1960-01-01")
-_DATE_COLUMNS = ("arrdate", "depdate")
+def stored_types_differ(spark: SparkSession, files: list[str]) -> bool:
+    """Whether any of the Parquet files stores a declared column in another type. Only footers are read, by Spark tasks."""
+    try:
+        stored = {f.name.lower(): f.dataType for f in spark.read.option("mergeSchema", True).parquet(*files).schema}
+    except Exception as error:
+        if "MERGE" not in str(error).upper():
+            raise
+        return True
+    return any(stored.get(f.name, f.dataType) != f.dataType for f in ARRIVALS_SCHEMA)
 
 
 def read_arrivals_parquet(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -30,58 +34,33 @@ def read_arrivals_parquet(spark: SparkSession, path: str | list[str]) -> DataFra
     job fail with an error that names the file.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.schema(ARRIVALS_SCHEMA).parquet(*paths)
-
-
-def _to_arrival_frame(chunk: pd.DataFrame) -> pd.DataFrame:
-    """Normalise one decoded SAS chunk to the declared arrival columns."""
-    out = pd.DataFrame(index=chunk.index)
-    lower = {str(c).lower(): c for c in chunk.columns}
-    for field in ARRIVALS_SCHEMA.fields:
-        src = lower.get(field.name)
-        if src is None:
-            out[field.name] = None
-            continue
-        values = chunk[src]
-        if field.dataType.typeName() == "double":
-            if pd.api.types.is_datetime64_any_dtype(values):
-                values = (values - _SAS_EPOCH).dt.days.astype("float64")
-            out[field.name] = pd.to_numeric(values, errors="coerce").astype("float64")
-        else:
-            text = values.map(lambda v: v.decode("latin-1") if isinstance(v, bytes) else v)
-            out[field.name] = text.where(text.notna(), None).astype(object)
-    return out[ARRIVALS_COLUMNS]
-
-
-def pandas_sas_decoder(content: bytes, chunksize: int = 200_000) -> Iterator[pd.DataFrame]:
-    """Decode SAS7BDAT bytes into pandas chunks with ``pandas.read_sas``."""
-    reader = pd.read_sas(io.BytesIO(content), format="sas7bdat", chunksize=chunksize, encoding=None)
-    with reader:
-        yield from reader
-
-
-def read_arrivals_sas(
-    spark: SparkSession,
-    path: str,
-    decoder: Callable[[bytes], Iterator[pd.DataFrame]] = pandas_sas_decoder,
-    glob: str = "*.sas7bdat",
-) -> DataFrame:
-    """Read SAS7BDAT arrival files in parallel, one file per task.
-
-    Files are listed and loaded by the ``binaryFile`` source and decoded by
-    ``decoder`` inside ``mapInPandas``, in chunks, so no file passes through
-    the driver. SAS missing values become NULL; dates stay day numbers.
+    arrivals = spark.read.schema(ARRIVALS_SCHEMA).parquet(*paths)
+    if stored_types_differ(spark, paths):
+        files = sorted(arrivals.inputFiles())
+        # Halve the list until one such file is left.
+        while len(files) > 1:
+            half = files[: len(files) // 2]
+            files = half if stored_types_differ(spark, half) else files[len(half) :]
+        stored = spark.read.parquet(*files).schema
+        wrong = [f"{f.name} {f.dataType.simpleString()}" for f in stored if f.name.lower() in ARRIVALS_COLUMNS and f.dataType != ARRIVALS_SCHEMA[f.name.lower()].dataType]
+        raise ValueError(f"{files[0]} stores columns in other types than declared: {', '.join(wrong)}")
+    return arrivals
+
+
+def read_arrivals_sas(spark: SparkSession, path: str, file_column: str | None = None, range_bytes: int | None = None) -> DataFrame:
+    """Read SAS7BDAT arrival files, each split over tasks by page ranges of ``range_bytes``.
+
+    SAS missing values and blank text are NULL; dates stay day numbers.
+    ``file_column`` adds a last column with the name of each record's file.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                for chunk in decoder(bytes(content)):
-                    frame = _to_arrival_frame(chunk)
-                    yield frame.astype({c: "float64" for c in frame.columns if frame[c].dtype != object})
-
-    return files.mapInPandas(decode, ARRIVALS_SCHEMA)
+    spark.dataSource.register(SasDataSource)
+    named = [StructField(file_column, StringType())] if file_column else []
+    reader = spark.read.format(SasDataSource.name()).schema(StructType(ARRIVALS_SCHEMA.fields + named))
+    if file_column:
+        reader = reader.option("fileColumn", file_column)
+    if range_bytes:
+        reader = reader.option("pageRangeBytes", range_bytes)
+    return reader.load(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -95,12 +74,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def read_arrivals(
-    spark: SparkSession,
-    parquet_path: str,
-    sas_path: str,
-    decoder: Callable[[bytes], Iterator[pd.DataFrame]] = pandas_sas_decoder,
-) -> DataFrame:
+def read_arrivals(spark: SparkSession, parquet_path: str, sas_path: str) -> DataFrame:
     """Read arrivals from Parquet when that location exists, otherwise from SAS7BDAT.
 
     Never reads both: the SAS location is only touched when the Parquet
@@ -112,7 +86,7 @@ def read_arrivals(
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-    return read_arrivals_sas(spark, sas_path, decoder)
+    return read_arrivals_sas(spark, sas_path)
 
 
 def drop_unknown_columns(df: DataFrame) -> DataFrame:

@@ -1,13 +1,11 @@
-"""Sources (Parquet, SAS through an injected decoder, delimited text), the file
+"""Sources (Parquet, Parquet else SAS, delimited text), the file
 streams with a restart, plan shapes, approximate answers and models."""
 
 from __future__ import annotations
 
-import pickle
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from starforge.plans.build import load_airport_export
 from starforge.plans.star import Star
 from starforge.schemas import ARRIVALS_COLUMNS
 from starforge.sinks.parquet import read_fact
-from starforge.sources.arrivals import read_arrivals, read_arrivals_parquet, read_arrivals_sas
+from starforge.sources.arrivals import read_arrivals, read_arrivals_parquet
 from starforge.sources.delimited import read_airports_csv, read_demographics_csv
 from starforge.streaming import arrivals as S
 from tests.compare import normalise
@@ -39,32 +37,22 @@ def test_parquet_scan_fails_on_a_type_mismatch_naming_the_file(spark, scratch):
     assert row.cicid == 1.0 and row.visatype is None and len(row) == 28
 
 
-def _pickled_decoder(content: bytes):
-    yield from pickle.loads(content)
-
-
-def test_sas_reader_restores_day_numbers_and_nulls(spark, scratch):
-    # Made-up decoded chunks standing in for SAS7BDAT content.
-    chunk = pd.DataFrame(
-        {
-            "CICID": [1.0, np.nan],
-            "ARRDATE": pd.to_datetime(["2016-04-01", None]),
-            "I94PORT": [b"NYC", None],
-        }
-    )
-    Path(scratch, "a.sas7bdat").write_bytes(pickle.dumps([chunk]))
-    rows = read_arrivals_sas(spark, scratch, _pickled_decoder).orderBy("cicid").collect()
-    assert [r.cicid for r in rows] == [None, 1.0]
-    assert rows[1].arrdate == 20545.0 and rows[1].i94port == "NYC" and rows[0].arrdate is None
+@pytest.mark.parametrize("kind", ["int", "float", "bigint", "string"])
+def test_parquet_scan_names_the_one_file_with_another_type(spark, scratch, kind):
+    spark.range(40).selectExpr("CAST(id AS double) AS cicid", "'x' AS i94port").repartition(5).write.parquet(f"{scratch}/a")
+    assert read_arrivals_parquet(spark, f"{scratch}/a").count() == 40
+    spark.sql(f"SELECT CAST(1 AS {kind}) AS cicid").write.mode("append").parquet(f"{scratch}/a")
+    wrong = max(Path(scratch, "a").glob("*.parquet"), key=lambda file: file.stat().st_mtime_ns)
+    with pytest.raises(ValueError, match=wrong.name):
+        read_arrivals_parquet(spark, f"{scratch}/a")
 
 
 def test_fallback_reads_parquet_and_never_touches_sas(spark, scratch, root):
-    def refuse(_content):
-        raise AssertionError("the SAS location must not be read")
-
     Path(scratch, "x.sas7bdat").write_bytes(b"not sas")
-    df = read_arrivals(spark, f"{root}/arrivals.parquet", scratch, refuse)
+    df = read_arrivals(spark, f"{root}/arrivals.parquet", scratch)
     assert df.count() == spark.read.parquet(f"{root}/arrivals.parquet").count()
+    with pytest.raises(Exception, match="not a 64-bit little-endian SAS7BDAT file"):
+        read_arrivals(spark, f"{root}/missing.parquet", scratch).count()
 
 
 def test_delimited_readers_bind_by_position(spark, scratch):
