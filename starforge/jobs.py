@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from starforge.operators import analytics as A
 from starforge.operators import approx as X
 from starforge.operators import audits as U
+from starforge.operators import changes as C
 from starforge.operators import models as M
+from starforge.operators import nearby as N
 from starforge.operators import quality as Q
 from starforge.operators.dimensions import city_totals as _city_totals
 from starforge.operators.facts import staged_columns
@@ -187,6 +189,22 @@ def port_airports(spark: SparkSession, root: str) -> DataFrame:
     return A.port_airports(s.dim_port, s.dim_airport)
 
 
+def airport_neighbours(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The nearest other airports of every airport."""
+    return N.airport_neighbours(_star(spark, root).dim_airport, k)
+
+
+def match_cities_fuzzy(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:
+    """Ports whose city is spelled almost like a demographic city that matches no port."""
+    s = _star(spark, root)
+    return N.match_cities_fuzzy(s.staged_demographics, s.dim_port, max_distance)
+
+
+def delivery_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How differently each column is distributed in a monthly delivery and in the one before."""
+    return C.delivery_drift(read_table(spark, root, "arrivals"))
+
+
 # Quality checks and audits -----------------------------------------------------
 
 

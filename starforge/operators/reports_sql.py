@@ -6,6 +6,7 @@ operators.
 """
 
 from starforge.operators.star_sql import with_star
+from starforge.schemas import ARRIVALS_SCHEMA
 
 TOURIST_FLOW = with_star(
     """SELECT f.us_state_code, s.state_name, f.entry_year, f.entry_month, f.arrivals
@@ -287,6 +288,28 @@ VISITORS_PRESENT = with_star(
 ) WHERE day BETWEEN DATE '2016-01-01' AND DATE '2016-12-31' GROUP BY ALL"""
 )
 
+# Ports whose city name is one or two edits away from an unmatched city, by comparing all pairs of a state.
+MATCH_CITIES_FUZZY = with_star(
+    """SELECT DISTINCT d.city, d.state_code, p.port_code, p.city_name, CAST(levenshtein(lower(d.city), lower(p.city_name)) AS INTEGER) AS distance
+    FROM stage_demographics d JOIN dim_port p ON p.state_code = d.state_code AND levenshtein(lower(d.city), lower(p.city_name)) <= 2
+    WHERE NOT EXISTS (SELECT 1 FROM dim_port q WHERE q.state_code = d.state_code AND lower(q.city_name) = lower(d.city))"""
+)
+
+# Adding zero makes both zeros one value.
+_DRIFT_COLUMNS = {
+    f.name: f"{f.name} + 0.0" if f.dataType.typeName() == "double" else f.name for f in ARRIVALS_SCHEMA if f.name not in ("i94yr", "i94mon")
+}
+# Value shares of each delivery set against those of the delivery before, by a full join.
+DELIVERY_DRIFT = f"""WITH months AS (SELECT *, row_number() OVER (ORDER BY i94yr, i94mon) AS place FROM (
+    SELECT i94yr, i94mon, count(*) AS total FROM arrivals WHERE NOT isnan(i94yr) AND NOT isnan(i94mon) GROUP BY i94yr, i94mon)),
+shares AS ({" UNION ALL ".join(f"SELECT place, '{c}' AS column_name, CAST({value} AS VARCHAR) AS value, count(*) / any_value(total) AS share FROM arrivals JOIN months USING (i94yr, i94mon) GROUP BY ALL" for c, value in _DRIFT_COLUMNS.items())}),
+compared AS (SELECT coalesce(a.place, b.place + 1) AS place, coalesce(a.column_name, b.column_name) AS column_name,
+    coalesce(a.value, b.value) AS value, coalesce(a.share, 0) AS now, coalesce(b.share, 0) AS before
+    FROM shares a FULL JOIN shares b ON a.place = b.place + 1 AND a.column_name = b.column_name AND a.value IS NOT DISTINCT FROM b.value)
+SELECT i94yr, i94mon, column_name, coalesce(sum(now) FILTER (value IS NULL), 0) AS null_share,
+    coalesce(sum(before) FILTER (value IS NULL), 0) AS previous_null_share, sum(abs(now - before)) / 2 AS distance
+FROM compared JOIN months USING (place) WHERE place > 1 GROUP BY ALL"""
+
 # Audits -----------------------------------------------------------------------
 
 _DEC = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
