@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 import os
-import re
-import unicodedata
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,62 +13,12 @@ from pyspark.sql import functions as F
 
 from starforge.llm.packing_plan import PackingPlan
 from starforge.llm.tables import read_table, stored
+from starforge.llm.word_tokens import WordTokens
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
-# Distinct words a worker remembers the ids of; beyond it starts afresh.
-REMEMBERED_WORDS = 1_000_000
-# Texts tokenized together.
-TOGETHER = 256
-# Between a letter and ASCII punctuation other than an apostrophe the tokenizer always splits.
-WORD_END = re.compile(r"(?<=[A-Za-z\u00C0-\u024F])(?=[!-&(-/:-@\[-`{-~])")
 
-_tokenizers: dict[str, WordIds] = {}
-
-
-class WordIds(dict):
-    """Ids of words as little-endian bytes, tokenized on first sight.
-
-    Serves tokenizers that drop white space and never merge across it, so a
-    text's ids are those of its parts between spaces and line ends.
-    """
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text; new words of all texts are tokenized together."""
-        split = [self.words(text) for text in texts]
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        new = list({word for words in split for word in words if word not in self})
-        for at in range(0, len(new), 4096):
-            self.learn(new[at : at + 4096])
-        return (b"".join(map(self.__getitem__, words)) for words in split)
-
-    def learn(self, words: list[str]) -> None:
-        """Tokenize words as one text, which costs far less than one by one, and part the ids by their places."""
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.cumsum([0, *(len(word) + 1 for word in words)])
-        places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
-        cuts = (4 * np.searchsorted(places, starts)).tolist()
-        ids = np.array(found.ids, "<u4").tobytes()
-        self.update(zip(words, map(ids.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
-
-    @staticmethod
-    def words(text: str) -> list[str]:
-        """Parts of a text that are tokenized alone.
-
-        Small letters without punctuation repeat more often. Texts where that
-        could change the ids (special tokens, letters whose small form depends
-        on others) keep their letters and punctuation.
-        """
-        if "<|" not in text and "\u03A3" not in text and "\u0130" not in text and unicodedata.is_normalized("NFC", text):
-            text = WORD_END.sub(" ", text).lower()
-        return text.replace("\n", " ").split(" ")
+_tokenizers: dict[str, WordTokens] = {}
 
 
 def tokenize_pieces(
@@ -88,12 +35,11 @@ def tokenize_pieces(
     schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _tokenizers.get(tokenizer_path) or _tokenizers.setdefault(tokenizer_path, WordIds(tokenizer_path))
+        tokens = _tokenizers.get(tokenizer_path) or _tokenizers.setdefault(tokenizer_path, WordTokens(tokenizer_path))
         for batch in batches:
             owner, piece, start, length, checksum, ids = [], [], [], [], [], []
-            texts = (batch.column(1).slice(at, TOGETHER).to_pylist() for at in range(0, len(batch), TOGETHER))
-            for row, found in enumerate(chain.from_iterable(words.encode([text or "" for text in some]) for some in texts)):
-                whole = found + end
+            for row, text in enumerate(batch.column(1)):
+                whole = tokens.encode(text.as_py() or "") + end
                 for n, at in enumerate(range(0, len(whole), 4 * capacity)):
                     part = whole[at : at + 4 * capacity]
                     owner.append(row)
