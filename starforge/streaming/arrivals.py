@@ -22,8 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions import sas_date
 from starforge.operators.facts import CodeDimensions, fact_immigration, staged_columns
-from starforge.schemas import ARRIVALS_COLUMNS, ARRIVALS_SCHEMA, FACT_PARTITION_COLUMNS
+from starforge.schemas import ARRIVALS_COLUMNS, ARRIVALS_SCHEMA, FACT_PARTITION_COLUMNS, FACT_SCHEMA
 from starforge.session import remove_own_path, scratch_path
+from starforge.sinks.parquet import ROWS_PER_FILE, deal_by_partition
 
 # Keys of arrival rows that earlier batches held.
 SEEN_SCHEMA = "row_key string, batch_id long, month long"
@@ -117,13 +118,18 @@ def start_incremental_fact_stream(
             seen = session.read.schema(SEEN_SCHEMA).parquet(seen_path)
             seen = seen.where(F.col("month").isin(months) & (F.col("batch_id") < batch_id)).select("row_key")
             new_rows = staged.join(seen, "row_key", "left_anti")
-        fact = fact_immigration(new_rows.select(*ARRIVALS_COLUMNS), dims).withColumn("batch_id", F.lit(batch_id))
-        writer = fact.repartition(tasks, *FACT_PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # The fact rows are computed once; a busy port and a large month are dealt over several tasks.
+        fact_staging = scratch_path(spark, "stream-fact")
+        fact_immigration(new_rows.select(*ARRIVALS_COLUMNS), dims).write.parquet(fact_staging)
+        fact = deal_by_partition(session.read.schema(FACT_SCHEMA).parquet(fact_staging)).withColumn("batch_id", F.lit(batch_id))
+        writer = fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*FACT_PARTITION_COLUMNS, "batch_id").parquet(output)
         keys = new_rows.select("row_key", "month", F.lit(batch_id).cast("long").alias("batch_id"))
-        writer = keys.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        spread = 1 + staged.count() // ROWS_PER_FILE
+        writer = keys.repartition(tasks, "month", F.pmod(F.xxhash64("row_key"), F.lit(spread))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("batch_id", "month").parquet(seen_path)
-        remove_own_path(session, staging)
+        for path in (staging, fact_staging):
+            remove_own_path(session, path)
 
     writer = rows.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
