@@ -260,7 +260,10 @@ def near_copy_groups(
 
 
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; all columns kept."""
+    """One document of each group of near copies, the one with the smallest id; all columns kept.
+
+    Rows that share an id stay or go together, so remove repeated rows first.
+    """
     groups = near_copy_groups(docs, similarity, id_column=id_column, text_column=text_column)
     others = groups.filter(F.col(id_column) != F.col("group_id")).select(id_column).distinct()
     return docs.join(others, id_column, "left_anti").select(*docs.columns)

@@ -192,8 +192,14 @@ def quality_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the quality model keeps, all columns as they were."""
+    """The documents that the quality model keeps, all columns as they were.
+
+    Nothing is dropped if the labels teach nothing: without any ratings of
+    ``docs``, or if no trait of the texts is linked to them.
+    """
     model = learn_quality(docs, graded(labels))
+    if not len(model.buckets):
+        return docs
     text = free_name(docs, "rated")
     rated = rate(docs.select(F.struct(*docs.columns).alias("doc"), F.col("text").alias(text)), model, text_column=text)
     return rated.filter("keep").select("doc.*")

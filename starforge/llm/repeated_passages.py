@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.suffix_runs import LEFT, LENGTH, Anchors, copies, covering, front_code, merge_runs, repeated_starts, served, single_strings
@@ -197,12 +197,18 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     documents. Returns one row per document: the id column, n_bytes,
     ``removed`` (start and end of every maximal removed run) and ``kept`` (the
     remaining bytes, which may split a character). A null text counts as
-    empty. Ids must be whole numbers, unique and not null; rows that break
-    this are compared all the same, but rows sharing an id share their
-    removed runs. Other input columns are ignored. ``common_from`` only
-    decides how the work is dealt out, not the result.
+    empty. Ids must be whole numbers. Rows that share one count as documents
+    of their own, in the order of their texts, so one of two equal rows keeps
+    its text. Rows without id stay whole and count for no other. Other input
+    columns are ignored. ``common_from`` only decides how the work is dealt
+    out, not the result.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    most = texts.filter("id IS NOT NULL").groupBy("id").count().agg(F.max("count")).first()[0] or 1
+    if most > 1:
+        # Room for as many rows after each id.
+        copy = F.row_number().over(Window.partitionBy("id").orderBy("text")) - 1
+        texts = stored(texts.select((F.col("id") * most + copy).alias("id"), "text"), "numbered-texts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -229,7 +235,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     spans = stored(repeated_spans(texts.filter("id IS NOT NULL"), common_from), "repeated-spans").groupBy("id")
     joined = texts.join(spans.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "id", "left")
-    return joined.mapInArrow(cut, "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary").withColumnRenamed("id", id_column)
+    found = joined.mapInArrow(cut, "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+    return found.withColumn("id", F.expr(f"(id - pmod(id, {most}L)) div {most}L")).withColumnRenamed("id", id_column)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

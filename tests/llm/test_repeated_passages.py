@@ -43,6 +43,15 @@ def test_matches_brute_force(make_docs, common_from):
         assert (found[n].n_bytes, len(found[n].removed), bytes(found[n].kept)) == (size, runs, kept), n
 
 
+def test_one_of_several_equal_rows_keeps_its_text(make_docs):
+    text = "".join(random.Random(1).choices("abcdefgh ", k=400))
+    rows = [(7, text, "en", "web")] * 3 + [(-5, "x" + text, "en", "web"), (7, text[:150], "en", "web"), (None, text, "en", "web")]
+    found = sorted((str(row.doc_id), row.n_bytes, bytes(row.kept)) for row in remove_repeated_passages(make_docs(rows[:3])).collect())
+    assert [len(kept) for _, _, kept in found] in ([0, 0, 400], [0, 400, 0], [400, 0, 0])
+    found = remove_repeated_passages(make_docs(rows)).collect()
+    assert sorted((row.doc_id or 0, len(row.kept)) for row in found) == [(-5, 401), (0, 400), (7, 0), (7, 0), (7, 0), (7, 0)]
+
+
 def test_empty_table(make_docs):
     assert remove_repeated_passages(make_docs([])).count() == 0
 
