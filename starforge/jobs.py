@@ -16,6 +16,7 @@ from starforge.operators import analytics as A
 from starforge.operators import approx as X
 from starforge.operators import audits as U
 from starforge.operators import changes as C
+from starforge.operators import keys as K
 from starforge.operators import models as M
 from starforge.operators import nearby as N
 from starforge.operators import quality as Q
@@ -227,6 +228,11 @@ def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_primary_keys(_star(spark, root).tables())
 
 
+def discover_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every smallest set of columns that identifies a row in each star table."""
+    return K.discover_keys(_star(spark, root).tables())
+
+
 def star_quality_report(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """All four checks written as one report table, whether they pass or fail, and read back.
 
