@@ -1,6 +1,7 @@
 """How many guesses a password would take, as the cheapest way to spell it.
 
-A value is split into common words, dates, repeated characters, keyboard and
+A value is split into common words (a fixed list, and what the corpus uses
+most if its words are given), dates, repeated characters, keyboard and
 alphabet walks, and single characters tried by brute force. Each span costs
 the logarithm of the guesses an attacker needs for it; dynamic programming
 finds the split with the lowest sum. Placeholders such as ``changeme2024``
@@ -25,7 +26,6 @@ WORDS = frozenset(
     trust undefined user username value welcome winter word work world xxx yellow your
     """.split()
 )
-LONGEST_WORD = max(map(len, WORDS))
 
 # Neighbouring keys in reading order; walks run along a row in either direction.
 ROWS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "01234567890", "!@#$%^&*()")
@@ -35,6 +35,12 @@ DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\
 
 # A word costs its place in the list, a date its day in about 120 years, a walk its first key.
 WORD_COST, DATE_COST, YEAR_COST, WALK_COST = log10(len(WORDS)), log10(365 * 120), log10(120), log10(47)
+KNOWN_WORDS = dict.fromkeys(WORDS, WORD_COST)
+
+
+def word_costs(ranked: list[str]) -> dict[str, float]:
+    """Costs of the fixed words, and of further words from the most to the least frequent."""
+    return {word: log10(len(WORDS) + rank) for rank, word in enumerate(ranked, 1)} | KNOWN_WORDS
 
 
 def character_cost(character: str) -> float:
@@ -53,8 +59,11 @@ def _runs(value: str, linked) -> dict[int, int]:
     return runs
 
 
-def guess_cost(value: str) -> float:
-    """Base-10 logarithm of the guesses the cheapest split of ``value`` needs."""
+def guess_cost(value: str, words: dict[str, float] = KNOWN_WORDS, longest: int = 24) -> float:
+    """Base-10 logarithm of the guesses the cheapest split of ``value`` needs.
+
+    ``words`` holds the cost of each lower-case word of up to ``longest`` letters.
+    """
     low = value.lower()
     repeats = _runs(value, lambda a, b: a == b)
     walks = _runs(low, lambda a, b: (a, b) in STEPS)
@@ -68,9 +77,9 @@ def guess_cost(value: str) -> float:
             spans.append((walks[at], WALK_COST + log10(walks[at] - at)))
         if found := DATE.match(value, at):
             spans.append((found.end(), DATE_COST if found.end() - at > 4 else YEAR_COST))
-        for end in range(at + 2, min(at + LONGEST_WORD, len(value)) + 1):
-            if low[at:end] in WORDS:
-                spans.append((end, WORD_COST + (0.3 if value[at:end] != low[at:end] else 0)))
+        for end in range(at + 2, min(at + longest, len(value)) + 1):
+            if (known := words.get(low[at:end])) is not None:
+                spans.append((end, known + (0.3 if value[at:end] != low[at:end] else 0)))
         for end, more in spans:
             cost[end] = min(cost[end], here + more)
     return cost[-1]

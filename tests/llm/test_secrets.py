@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starforge.llm.guess_cost import guess_cost
-from starforge.llm.secrets import find_secrets, scan_secrets
+from starforge.llm.secrets import find_secrets, frequent_words, scan_secrets
 
 LETTERS = {c: f"[{c.upper()}{c}]" for c in "abcdefghijklmnopqrstuvwxyz"}
 
@@ -48,3 +48,23 @@ def test_scan(make_docs):
     rows = {r.doc_id: [tuple(s) for s in r.spans] for r in scan_secrets(make_docs(texts)).collect()}
     assert rows == {0: [], 1: [], 2: [("strong", 5, 17)], 3: [("assign", 0, 21)], 4: [("hex", 0, 200_000)], 5: []}
     assert scan_secrets(make_docs([])).count() == 0
+
+
+def strong(text):
+    return [text[start:end] for kind, start, end in find_secrets(text) if kind == "strong"]
+
+
+def test_values_are_read_to_their_end():
+    assert strong('password="Tr7(kV!p2Lq9"') == ["Tr7(kV!p2Lq9"]
+    assert strong("{'api_key': 'Tr7, kV!p2 Lq9;x'}") == ["Tr7, kV!p2 Lq9;x"]
+    assert strong('password="Tr7#kV!p2Lq9\nnext line') == ["Tr7#kV!p2Lq9"]
+    assert strong('secret: "nobody should ever read this, please."') == []
+    assert strong("token = tokenizer.next_token()") == []
+
+
+def test_words_of_the_corpus_are_no_secrets(make_docs):
+    prose = ["Authentication is mandatory, as ever.", "mandatory authentication: Mandatory rules", None, ""]
+    assert frequent_words(make_docs(prose))[:2] == ["authentication", "mandatory"]
+    assert frequent_words(make_docs(prose), many=1) == ["authentication"]
+    found = scan_secrets(make_docs(["Password: mandatory", "token: authentication", "pwd: mZx83hQpLw0s", *prose])).collect()
+    assert {r.doc_id: [s.kind for s in r.spans if s.kind == "strong"] for r in found if r.doc_id < 3} == {0: [], 1: [], 2: ["strong"]}
