@@ -14,11 +14,11 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.guess_cost import KNOWN_WORDS, guess_cost, word_costs
-from starforge.llm.tables import read_table
+from starforge.llm.tables import read_table, stored
 
 KINDS = ("assign", "access", "hex", "strong")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -39,14 +39,22 @@ RANKED_WORDS = 50_000
 
 
 def frequent_words(docs: DataFrame, text_column: str = "text", many: int = RANKED_WORDS) -> list[str]:
-    """The ``many`` words that most documents use, the most frequent first; ties go by alphabet.
+    """At most ``many`` words that most documents use, the most frequent first, then by alphabet.
 
-    Only words of 3 to 24 letters that stand between blanks or punctuation
-    count, so parts of keys don't become words.
+    Words used by equally many documents are taken or left together. Only words
+    of 3 to 24 letters that stand between blanks or punctuation count, so parts
+    of keys don't become words.
     """
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower(text_column), r"[\s.,;:!?]+"))).alias("word"))
-    counts = words.where(F.col("word").rlike(r"^\p{L}{3,24}$")).groupBy("word").count()
-    return [row["word"] for row in counts.orderBy(F.desc("count"), "word").limit(many).collect()]
+    counts = stored(words.where(F.col("word").rlike(r"^\p{L}{3,24}$")).groupBy("word").count(), "word-counts")
+    # How many words share each count: a short table, however many words there are.
+    shared = counts.groupBy("count").agg(F.count("*").alias("words"))
+    reached = shared.withColumn("reached", F.sum("words").over(Window.orderBy(F.desc("count")))).where(F.col("reached") <= many)
+    least = reached.agg(F.min("count")).first()[0]
+    if least is None:
+        return []
+    frequent = counts.where(F.col("count") >= least).collect()
+    return [row["word"] for row in sorted(frequent, key=lambda row: (-row["count"], row["word"]))]
 
 
 def value_cost(value: str, words: dict[str, float] = KNOWN_WORDS) -> float:

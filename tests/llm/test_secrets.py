@@ -65,6 +65,8 @@ def test_values_are_read_to_their_end():
 def test_words_of_the_corpus_are_no_secrets(make_docs):
     prose = ["Authentication is mandatory, as ever.", "mandatory authentication: Mandatory rules", None, ""]
     assert frequent_words(make_docs(prose))[:2] == ["authentication", "mandatory"]
-    assert frequent_words(make_docs(prose), many=1) == ["authentication"]
+    assert frequent_words(make_docs([*prose, "authentication"]), many=1) == ["authentication"]
+    # Both words stand in two documents, so there is no most frequent one.
+    assert frequent_words(make_docs(prose), many=1) == frequent_words(make_docs([])) == []
     found = scan_secrets(make_docs(["Password: mandatory", "token: authentication", "pwd: mZx83hQpLw0s", *prose])).collect()
     assert {r.doc_id: [s.kind for s in r.spans if s.kind == "strong"] for r in found if r.doc_id < 3} == {0: [], 1: [], 2: ["strong"]}
