@@ -7,10 +7,11 @@ from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.operators.facts import staged_columns
 from starforge.operators.keys import discover_keys, smallest_covers
-from starforge.operators.linkage import link_admissions
+from starforge.operators.linkage import BLOCKS, COMPARED, candidate_pairs, link_admissions
 from starforge.schemas import ARRIVALS_SCHEMA, FACT_SCHEMA
 from starforge.sinks.layout import FILTER_COLUMNS, cluster_fact_files, slices
 from tests.compare import normalise
@@ -150,3 +151,13 @@ def test_equally_likely_admissions_are_not_linked(spark):
     assert link_admissions(table([person]), table(others + twins)).collect() == []
     assert [tuple(r)[:2] for r in link_admissions(table([person] * 2), table([*others, person])).collect()] == [(0, 10_000_000_000)] * 2
     assert link_admissions(table([person]), table([])).collect() == []
+
+
+def test_strangers_on_one_day_are_not_compared(spark):
+    alike = {"arrdate": 20500.0, "i94cit": 111.0, "i94res": 111.0, "i94addr": "NY", "dtaddto": "06012016", "gender": "F", "i94port": "NYC"}
+    people = [person | alike | {"biryear": float(1900 + n % 100)} for n, person in enumerate(made_up_arrivals(1000, 5))]
+    records = staged_columns(spark.createDataFrame([tuple(r.get(c) for c in ARRIVALS_SCHEMA.names) for r in people], ARRIVALS_SCHEMA))
+    unnumbered = records.where("cicid < 500").withColumn("_row", F.col("cicid").cast("long")).drop("admnum")
+    numbered = records.where("cicid >= 500").withColumn("_known", F.col("cicid").cast("long"))
+    # At most those born in one year, five by five, instead of all 250,000.
+    assert candidate_pairs(unnumbered, numbered, COMPARED, BLOCKS).count() <= 2500
