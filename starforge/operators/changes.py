@@ -31,7 +31,8 @@ def apply_changes(spark: SparkSession, path: str, changes: DataFrame) -> None:
     if finish_pending(spark, journal_path(path)):
         return
     listed = spark.read.parquet(stage(changes, "changes"))
-    touched = listed.select(F.struct(*FACT_PARTITION_COLUMNS).alias("_touched")).distinct()
+    # One row per folder of the table.
+    touched = F.broadcast(listed.select(F.struct(*FACT_PARTITION_COLUMNS).alias("_touched")).distinct())
     present = read_fact(spark, path)
     present = present.join(touched, F.struct(*FACT_PARTITION_COLUMNS).eqNullSafe(F.col("_touched")), "left_semi")
     signed = F.when(F.col("change") == "added", F.col("copies")).otherwise(-F.col("copies"))

@@ -142,3 +142,15 @@ def test_rerunning_the_checked_build_leaves_the_same_tables(spark, scratch, root
     second = {r.table_name: r.rows for r in publish_checked_star(Star.from_root(spark, root), scratch).collect()}
     assert first == second
     assert {name: normalise(read_star_table(spark, scratch, name).collect()) for name in STAR_TABLES} == snapshot
+
+
+def test_dealing_rows_out_shuffles_them_once(spark, scratch):
+    spark.range(100).selectExpr("id AS cicid", "id AS admission_number", "id % 3 AS folder").write.parquet(f"{scratch}/rows")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dealt = P.deal_by_folder(spark.read.parquet(f"{scratch}/rows"), ["folder"], rows_per_file=20)
+        plan = dealt._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    assert sorted(row.cicid for row in dealt.collect()) == list(range(100))
