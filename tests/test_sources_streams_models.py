@@ -195,5 +195,22 @@ def test_overstay_classifier_learns_a_planted_signal(spark):
     assert scores.count() == 3000 and scores.where("overstay IS NULL").count() == 300
 
 
+def test_overstay_classifier_computes_the_fact_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(age):
+        computed.add(1)
+        return age
+
+    # Made-up stays of which every third is too long.
+    fact = spark.range(300).selectExpr(
+        "id AS cicid", "id AS admission_number", "'NYC' AS port_code", "'2' AS visa_type_code", "'1' AS travel_mode_code", "'101' AS origin_country_code",
+        "cast(id % 60 AS int) AS age", "DATE'2016-06-10' AS entry_date", "if(id % 3 = 0, DATE'2016-07-01', DATE'2016-06-01') AS departure_date",
+    )
+    assert M.overstay_classifier(fact.withColumn("age", counted("age"))).count() == 300
+    assert computed.value == 300
+
+
 def test_arrival_columns_are_declared_once():
     assert len(ARRIVALS_COLUMNS) == len(set(ARRIVALS_COLUMNS)) == 28
