@@ -159,5 +159,5 @@ def test_strangers_on_one_day_are_not_compared(spark):
     records = staged_columns(spark.createDataFrame([tuple(r.get(c) for c in ARRIVALS_SCHEMA.names) for r in people], ARRIVALS_SCHEMA))
     unnumbered = records.where("cicid < 500").withColumn("_row", F.col("cicid").cast("long")).drop("admnum")
     numbered = records.where("cicid >= 500").withColumn("_known", F.col("cicid").cast("long"))
-    # At most those born in one year, five by five, instead of all 250,000.
+    # Few of all 250,000 pairs.
     assert candidate_pairs(unnumbered, numbered, COMPARED, BLOCKS).count() <= 2500
