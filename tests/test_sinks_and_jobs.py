@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.operators.facts import fact_immigration
+from starforge.operators.facts import fact_immigration, stage_arrivals, stage_by_folder
 from starforge.operators.quality import QualityCheckError
 from starforge.plans.build import build_star_schema, publish_checked_star
 from starforge.plans.refresh import merge_into_fact, refresh_fact_months
@@ -46,6 +46,23 @@ def test_fact_round_trip_keeps_text_ports_and_null_partitions(spark, scratch):
     assert parts == {(2016, 3, "007", 1), (None, None, "007", 1)}
 
 
+def test_repeats_are_removed_by_the_shuffle_that_deals_out_folders(spark, scratch, root):
+    """Whole arrival rows move once, and busy ports are spread over tasks without repeats escaping."""
+    star = Star.from_root(spark, root)
+    # Made up for the test: every row twice, once with the other zero, and rows without a port or month.
+    rows = star.arrivals.withColumn("count", F.lit(0.0))
+    rows = rows.unionByName(rows.withColumn("count", F.lit(-0.0))).unionByName(rows.limit(20).withColumns({"i94port": F.lit(None).cast("string"), "i94mon": F.lit(float("nan"))}))
+    rows.write.parquet(f"{scratch}/arrivals")
+    arrivals = spark.read.parquet(f"{scratch}/arrivals")
+    dealt = stage_by_folder(arrivals, rows_per_task=10)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("_file" in line for line in shuffles) == 1 and not any("fltno" in line for line in shuffles)
+    _same(dealt, stage_arrivals(arrivals))
+    P.write_fact_partitioned(star.fact_by_folder, f"{scratch}/fact", dealt=True)
+    _same(P.read_fact(spark, f"{scratch}/fact"), star.fact_immigration)
+
+
 def test_read_fact_slice_prunes_partitions(spark, scratch, root):
     fact = Star.from_root(spark, root).fact_immigration
     path = f"{scratch}/fact_immigration"
