@@ -16,18 +16,21 @@ files by delivery month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions import sas_date
-from starforge.operators.facts import CodeDimensions, fact_immigration, staged_columns
+from starforge.operators.cleansing import dedupe_rows
+from starforge.operators.facts import FOLDER_COLUMNS, CodeDimensions, deal_arrivals, fact_immigration, matched_in_place, staged_columns
+from starforge.operators.joins import BROADCAST_ROW_LIMIT, broadcast_bounded
 from starforge.schemas import ARRIVALS_COLUMNS, ARRIVALS_SCHEMA, FACT_PARTITION_COLUMNS, FACT_SCHEMA
 from starforge.session import remove_own_path, scratch_path
-from starforge.sinks.parquet import ROWS_PER_FILE, deal_by_partition
+from starforge.sinks.journal import stage
+from starforge.sinks.parquet import ROWS_PER_FILE, checked_fact, deal_by_partition
 
 # Keys of arrival rows that earlier batches held.
-SEEN_SCHEMA = "row_key string, batch_id long, month long"
+SEEN_SCHEMA = "row_key binary, batch_id long, month long"
 # Files per micro-batch: bounds the work and the state changes of one batch.
 DEFAULT_FILES_PER_TRIGGER = 200
 
@@ -80,6 +83,14 @@ def read_daily_arrivals(spark: SparkSession, output: str) -> DataFrame:
     return updates.groupBy("port_code", "arrival_date").agg(F.max_by("arrivals", "batch_id").alias("arrivals"))
 
 
+def short_key(key: Column) -> Column:
+    """16 bytes of a row's SHA-256 given as hexadecimal text; keys that are short already stay.
+
+    Older checkpoints hold whole texts, which are shortened as they are read.
+    """
+    return F.when(F.octet_length(key) == 64, F.substring(F.unhex(key.cast("string")), 1, 16)).otherwise(key)
+
+
 def start_incremental_fact_stream(
     spark: SparkSession,
     source: str,
@@ -105,30 +116,37 @@ def start_incremental_fact_stream(
     seen_path = f"{checkpoint.rstrip('/')}-seen"
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     month = F.expr("coalesce(try_cast(i94yr * 100 + i94mon AS BIGINT), -1) AS month")
-    row_key = F.sha2(F.to_json(F.struct(*ARRIVALS_COLUMNS), {"ignoreNullFields": "false"}), 256).alias("row_key")
+    row_key = short_key(F.sha2(F.to_json(F.struct(*ARRIVALS_COLUMNS), {"ignoreNullFields": "false"}), 256).cast("binary")).alias("row_key")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session, staging = batch.sparkSession, scratch_path(spark, "stream-batch")
-        # Repeats within the batch collapse before the shuffle.
-        batch.groupBy(*ARRIVALS_COLUMNS).agg(F.lit(1).alias("_once")).select(*ARRIVALS_COLUMNS, month, row_key).write.parquet(staging)
-        staged = session.read.parquet(staging)
-        new_rows = staged
+        session, staging = batch.sparkSession, [scratch_path(spark, "stream-batch")]
+        # The one shuffle of whole rows. The files keep the rows of a fact folder together.
+        dedupe_rows(deal_arrivals(batch, FOLDER_COLUMNS)).select(*ARRIVALS_COLUMNS, month, row_key).write.parquet(staging[0])
+        staged = session.read.parquet(staging[0])
+        new_rows, in_place = staged, matched_in_place(dims)
         if batch_id:
             months = [r["month"] for r in staged.select("month").distinct().collect()]
             seen = session.read.schema(SEEN_SCHEMA).parquet(seen_path)
-            seen = seen.where(F.col("month").isin(months) & (F.col("batch_id") < batch_id)).select("row_key")
-            new_rows = staged.join(seen, "row_key", "left_anti")
-        # The fact rows are computed once; a busy port and a large month are dealt over several tasks.
-        fact_staging = scratch_path(spark, "stream-fact")
-        fact_immigration(new_rows.select(*ARRIVALS_COLUMNS), dims).write.parquet(fact_staging)
-        fact = deal_by_partition(session.read.schema(FACT_SCHEMA).parquet(fact_staging)).withColumn("batch_id", F.lit(batch_id))
-        writer = fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            seen = seen.where(F.col("month").isin(months) & (F.col("batch_id") < batch_id)).select(short_key(F.col("row_key")).alias("row_key"))
+            # Only keys are shuffled to find the rows seen before; unless there are very many, the others stay where they are.
+            staging.append(stage(staged.select("row_key").join(seen, "row_key", "left_semi"), "stream-repeats"))
+            repeats = session.read.parquet(staging[-1])
+            many = repeats.count()
+            in_place = in_place and many <= BROADCAST_ROW_LIMIT
+            new_rows = staged.join(broadcast_bounded(repeats, many), "row_key", "left_anti")
+        fact = fact_immigration(new_rows.select(*ARRIVALS_COLUMNS), dims)
+        if in_place:
+            fact = checked_fact(fact)
+        else:
+            staging.append(stage(fact, "stream-fact"))
+            fact = deal_by_partition(session.read.schema(FACT_SCHEMA).parquet(staging[-1]))
+        writer = fact.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*FACT_PARTITION_COLUMNS, "batch_id").parquet(output)
         keys = new_rows.select("row_key", "month", F.lit(batch_id).cast("long").alias("batch_id"))
         spread = 1 + staged.count() // ROWS_PER_FILE
         writer = keys.repartition(tasks, "month", F.pmod(F.xxhash64("row_key"), F.lit(spread))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("batch_id", "month").parquet(seen_path)
-        for path in (staging, fact_staging):
+        for path in staging:
             remove_own_path(session, path)
 
     writer = rows.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
