@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from starforge.operators.facts import stage_arrivals
+from starforge.operators.facts import deal_arrivals, staged_columns
 from starforge.sinks.journal import Replacement, finish_pending, journal_path, replace_together, stage
 from starforge.sources.arrivals import path_exists
 
@@ -54,24 +54,23 @@ def keep_unseen(arrivals: DataFrame, path: str, delivery: str) -> DataFrame:
     """
     spark = arrivals.sparkSession
     finish_pending(spark, journal_path(path))
-    staged = stage_arrivals(arrivals)
+    staged = staged_columns(arrivals)
     columns = staged.columns
     month = F.substring("dtadfile", 1, 6)
-    keyed_path = stage(
-        staged.withColumns({"row_key": row_key(staged, columns), "delivery": F.lit(delivery), "added_month": F.when(month != "", month)}), "delivery"
-    )
-    keyed = spark.read.parquet(keyed_path)
-    earlier = possible_repeats(spark, path, keyed, columns, delivery)
+    added = staged.withColumn("added_month", F.when(month != "", month))
+    earlier = possible_repeats(spark, path, added.withColumn("row_key", row_key(staged, columns)), columns, delivery)
+    both = added.withColumn("_seen", F.lit(False))
     if earlier is not None:
-        old = earlier.select("row_key", F.struct(*columns).alias("old"))
-        same = (keyed["row_key"] == old["row_key"]) & F.struct(*[keyed[c] for c in columns]).eqNullSafe(old["old"])
-        keyed = keyed.join(old, same, "left_anti")
-    unseen = stage(keyed.withColumn("_file", F.lit(0)), "unseen-rows")
+        both = both.unionByName(earlier.select(*columns, "added_month", F.lit(True).alias("_seen")))
+    # One shuffle brings repeats together, within the delivery and from earlier ones, and deals rows out by folder.
+    distinct = deal_arrivals(both, ["added_month"]).groupBy(*columns, "added_month", "_file").agg(F.max("_seen").alias("_seen"))
+    new = distinct.where("NOT _seen").select(*columns, row_key(staged, columns).alias("row_key"), F.lit(delivery).alias("delivery"), "added_month")
+    unseen = stage(new, "unseen-rows")
     months = lambda df: {row[0] for row in df.select("added_month").distinct().collect()}
     own = f"{path}/delivery={delivery}"
     emptied = []
     if path_exists(spark, own):
         gone = months(read_history(spark, path, staged).where(F.col("delivery") == delivery)) - months(spark.read.parquet(unseen))
         emptied = [f"delivery={delivery}/added_month={'__HIVE_DEFAULT_PARTITION__' if m is None else m}" for m in gone]
-    replace_together(spark, journal_path(path), [Replacement(path, unseen, FOLDERS, emptied)])
+    replace_together(spark, journal_path(path), [Replacement(path, unseen, FOLDERS, emptied, dealt=True)])
     return read_history(spark, path, staged).where(F.col("delivery") == delivery).select(*columns)
