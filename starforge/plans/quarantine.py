@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.audits import LOOKUPS, match_flags
-from starforge.operators.facts import CodeDimensions, fact_immigration
+from starforge.operators.facts import CodeDimensions, fact_immigration, matched_in_place
 from starforge.schemas import ARRIVALS_COLUMNS, FACT_COLUMNS, FACT_PARTITION_COLUMNS, FACT_SCHEMA
 from starforge.session import remove_own_path
 from starforge.sinks.journal import Replacement, finish_pending, journal_path, replace_together, stage
@@ -25,10 +25,18 @@ def judge_codes(staged: DataFrame, dims: CodeDimensions) -> DataFrame:
     return flagged.select(*ARRIVALS_COLUMNS, F.concat_ws(",", *failed).alias("failed_lookups"))
 
 
-def load_with_quarantine(staged: DataFrame, dims: CodeDimensions, fact_path: str, quarantine_path: str) -> None:
-    """Write matching arrivals as the fact and all others to the quarantine, replacing earlier content."""
-    write_fact_partitioned(fact_immigration(staged, dims), fact_path)
-    judge_codes(staged, dims).where("failed_lookups <> ''").write.mode("overwrite").parquet(quarantine_path)
+def load_with_quarantine(staged: DataFrame, dims: CodeDimensions, fact_path: str, quarantine_path: str, dealt: bool = False) -> None:
+    """Write matching arrivals as the fact and all others to the quarantine, replacing earlier content.
+
+    ``dealt`` says that ``staged`` comes from ``stage_by_folder``; its rows then need no other shuffle.
+    """
+    # Judged once for both tables. The files keep the rows of a folder together.
+    judged_path = stage(judge_codes(staged, dims), "judged-arrivals")
+    judged = staged.sparkSession.read.parquet(judged_path)
+    fact = fact_immigration(judged.where("failed_lookups = ''"), dims)
+    write_fact_partitioned(fact, fact_path, dealt and matched_in_place(dims))
+    judged.where("failed_lookups <> ''").write.mode("overwrite").parquet(quarantine_path)
+    remove_own_path(staged.sparkSession, judged_path)
 
 
 def replay_quarantine(spark: SparkSession, fact_path: str, quarantine_path: str, dims: CodeDimensions) -> DataFrame:
@@ -46,7 +54,8 @@ def replay_quarantine(spark: SparkSession, fact_path: str, quarantine_path: str,
     judged = spark.read.schema(quarantine.schema).parquet(judged_path)
     recovered_path = stage(fact_immigration(judged.where("failed_lookups = ''"), dims).select(*FACT_COLUMNS), "recovered-rows")
     recovered = spark.read.schema(FACT_SCHEMA).parquet(recovered_path)
-    touched = recovered.select(F.struct(*FACT_PARTITION_COLUMNS).alias("_touched")).distinct()
+    # One row per folder of the table, so the fact needn't be shuffled to find them.
+    touched = F.broadcast(recovered.select(F.struct(*FACT_PARTITION_COLUMNS).alias("_touched")).distinct())
     present = read_fact(spark, fact_path)
     joined = present.join(touched, F.struct(*[present[c] for c in FACT_PARTITION_COLUMNS]).eqNullSafe(F.col("_touched")), "left_semi")
     changes = [
