@@ -36,10 +36,11 @@ def read_snapshot(spark: SparkSession, destination: str, prefix: str = "") -> di
     return {name: read_star_table(spark, versions["current"], name) for name in STAR_TABLES}
 
 
-def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], destination: str, prefix: str = "") -> DataFrame:
+def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], destination: str, prefix: str = "", dealt: bool = False) -> DataFrame:
     """Publish the eight star tables as a new version and make it current for all of them at once.
 
-    ``tables`` maps the star's table names to DataFrames. Fails before
+    ``tables`` maps the star's table names to DataFrames; ``dealt`` says that the
+    fact among them is ``Star.fact_by_folder``. Fails before
     anything is written if one is missing. Returns is_current, table_name and
     rows for this version and the former one, counted at the destination.
     """
@@ -51,7 +52,7 @@ def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], destinat
     for name in STAR_TABLES:
         path = _join(destination, prefix, version, name)
         if name == "fact_immigration":
-            write_fact_partitioned(tables[name], path)
+            write_fact_partitioned(tables[name], path, dealt)
         else:
             tables[name].write.parquet(path)
     names = {"current": version} | ({"former": former.rsplit("/", 1)[-1]} if former else {})
