@@ -61,17 +61,21 @@ def delivery_drift(arrivals: DataFrame) -> DataFrame:
     dated = arrivals.where("i94yr IS NOT NULL AND i94mon IS NOT NULL AND NOT isnan(i94yr) AND NOT isnan(i94mon)")
     # A few rows: one per month.
     months = dated.groupBy(*delivery).agg(F.count("*").alias("_rows")).withColumn("_place", F.row_number().over(Window.orderBy(*delivery)))
-    text = lambda f: (F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, DoubleType) else F.col(f.name)).cast("string")
-    values = F.inline(F.array(*[F.struct(F.lit(f.name).alias("column_name"), text(f).alias("value")) for f in others]))
-    counts = dated.select(*delivery, values).groupBy(*delivery, "column_name", "value").agg(F.count("*").alias("_count"))
-    shares = counts.join(F.broadcast(months), delivery).select("_place", "column_name", "value", (F.col("_count") / F.col("_rows")).alias("_share"))
+    # Numbers stay numbers: as text, they take far more time and room to group. One of the two is always null.
+    value = ["number", "text"]
+    parts = lambda f: (F.col(f.name), F.lit(None).cast("string")) if isinstance(f.dataType, DoubleType) else (F.lit(None).cast("double"), F.col(f.name).cast("string"))
+    values = F.inline(F.array(*[F.struct(F.lit(n).alias("_column"), *[part.alias(name) for part, name in zip(parts(f), value)]) for n, f in enumerate(others)]))
+    counts = dated.select(*delivery, values).groupBy(*delivery, "_column", *value).agg(F.count("*").alias("_count"))
+    shares = counts.join(F.broadcast(months), delivery).select("_place", "_column", *value, (F.col("_count") / F.col("_rows")).alias("_share"))
     now = F.struct(F.col("_place").alias("_at"), F.col("_share").alias("_now"), F.lit(0.0).alias("_before"))
     later = F.struct((F.col("_place") + 1).alias("_at"), F.lit(0.0).alias("_now"), F.col("_share").alias("_before"))
-    pairs = shares.select("column_name", "value", F.inline(F.array(now, later))).groupBy("_at", "column_name", "value")
-    compared = pairs.agg(F.sum("_now").alias("_now"), F.sum("_before").alias("_before")).groupBy("_at", "column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_now"))), F.lit(0.0)).alias("null_share"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_before"))), F.lit(0.0)).alias("previous_null_share"),
+    pairs = shares.select("_column", *value, F.inline(F.array(now, later))).groupBy("_at", "_column", *value)
+    no_value = F.col("number").isNull() & F.col("text").isNull()
+    compared = pairs.agg(F.sum("_now").alias("_now"), F.sum("_before").alias("_before")).groupBy("_at", "_column").agg(
+        F.coalesce(F.sum(F.when(no_value, F.col("_now"))), F.lit(0.0)).alias("null_share"),
+        F.coalesce(F.sum(F.when(no_value, F.col("_before"))), F.lit(0.0)).alias("previous_null_share"),
         (F.sum(F.abs(F.col("_now") - F.col("_before"))) / 2).alias("distance"),
     )
     named = compared.join(F.broadcast(months.where("_place > 1")), F.col("_at") == F.col("_place"))
-    return named.select(*delivery, "column_name", "null_share", "previous_null_share", "distance")
+    column_name = F.element_at(F.array(*[F.lit(f.name) for f in others]), F.col("_column") + 1).alias("column_name")
+    return named.select(*delivery, column_name, "null_share", "previous_null_share", "distance")
