@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.facts import CodeDimensions, fact_immigration, stage_arrivals
+from starforge.operators.joins import broadcast_bounded
+from starforge.sinks.journal import stage
 from starforge.sinks.parquet import read_fact, replace_fact_months
 from starforge.schemas import FACT_COLUMNS, FACT_SCHEMA
 from starforge.session import remove_own_path, scratch_path
@@ -50,11 +52,17 @@ def merge_into_fact(spark: SparkSession, fact_path: str, batch_staged: DataFrame
     staging = scratch_path(spark, "merge-batch")
     fact_immigration(batch_staged, dims).select(*FACT_COLUMNS).write.parquet(staging)
     batch_fact = spark.read.schema(FACT_SCHEMA).parquet(staging)
-    ids = batch_fact.select(F.col("cicid").alias("_id")).where(F.col("_id").isNotNull()).distinct()
-    replaced = existing.join(ids, existing["cicid"] == ids["_id"], "left_semi")
-    touched = replaced.select("entry_year", "entry_month").unionByName(batch_fact.select("entry_year", "entry_month")).distinct()
+    # Only ids and months are moved to find the rows to replace; unless there are very many, the others stay where they are.
+    keys = existing.select("cicid", "entry_year", "entry_month").join(batch_fact.select("cicid"), "cicid", "left_semi")
+    found = stage(keys.distinct(), "merge-replaced")
+    replaced = spark.read.parquet(found)
+    touched = replaced.drop("cicid").unionByName(batch_fact.select("entry_year", "entry_month")).distinct()
     months = [(r["entry_year"], r["entry_month"]) for r in touched.collect()]
-    kept = existing.join(ids, existing["cicid"] == ids["_id"], "left_anti")
+    in_months = F.lit(False)
+    for year, month in months:
+        in_months |= F.col("entry_year").eqNullSafe(F.lit(year)) & F.col("entry_month").eqNullSafe(F.lit(month))
+    kept = existing.where(in_months).join(broadcast_bounded(replaced.select("cicid"), replaced.count()), "cicid", "left_anti")
     replace_fact_months(kept.unionByName(batch_fact), fact_path, months)
-    remove_own_path(spark, staging)
+    for path in (staging, found):
+        remove_own_path(spark, path)
     return read_fact(spark, fact_path)

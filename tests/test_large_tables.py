@@ -4,8 +4,26 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from starforge.operators.changes import delivery_drift
-from starforge.schemas import ARRIVALS_SCHEMA
+from starforge.plans import refresh
+from starforge.schemas import ARRIVALS_SCHEMA, FACT_SCHEMA
+from starforge.sinks.parquet import read_fact, write_fact_partitioned
+
+
+@pytest.fixture()
+def large(spark):
+    """Let Spark plan as for tables that it can't broadcast by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def fact_rows(spark, *rows):
+    """Made-up fact rows of (cicid, year, month)."""
+    named = [dict(zip(("cicid", "entry_year", "entry_month"), row), port_code="NYC") for row in rows]
+    return spark.createDataFrame([tuple(row.get(c) for c in FACT_SCHEMA.names) for row in named], FACT_SCHEMA)
 
 
 def test_drift_groups_numbers_as_numbers(spark, capsys):
@@ -18,3 +36,19 @@ def test_drift_groups_numbers_as_numbers(spark, capsys):
     assert found["i94bir"] == (0.25, 0.25, 0.25) and found["airline"] == (1.0, 1.0, 0.0)
     drift.explain()
     assert not re.search(r"cast\(\(?i94bir", capsys.readouterr().out)
+
+
+def test_merge_leaves_kept_rows_where_they_are(spark, large, scratch, monkeypatch, capsys):
+    write_fact_partitioned(fact_rows(spark, (1, 2016, 1), (2, 2016, 1), (None, 2016, 1), (3, 2016, 2), (4, None, None)), f"{scratch}/fact")
+    replace = refresh.replace_fact_months
+
+    def explained(rows, *args):
+        rows.explain()
+        replace(rows, *args)
+
+    monkeypatch.setattr(refresh, "replace_fact_months", explained)
+    monkeypatch.setattr(refresh, "fact_immigration", lambda batch, dims: batch)
+    refresh.merge_into_fact(spark, f"{scratch}/fact", fact_rows(spark, (2, 2016, 3), (4, 2016, 3), (5, 2016, 1)), None)
+    merged = {(row.cicid, row.entry_year, row.entry_month) for row in read_fact(spark, f"{scratch}/fact").collect()}
+    assert merged == {(1, 2016, 1), (None, 2016, 1), (3, 2016, 2), (2, 2016, 3), (4, 2016, 3), (5, 2016, 1)}
+    assert "SortMergeJoin" not in capsys.readouterr().out
