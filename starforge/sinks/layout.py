@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starforge.operators.joins import broadcast_bounded
 from starforge.schemas import FACT_COLUMNS, FACT_SCHEMA
 from starforge.sinks.journal import stage
 
@@ -41,7 +42,8 @@ def tiled(rows: DataFrame, columns: list[str], parts: list[int]) -> DataFrame:
         spread = F.pmod(F.xxhash64(F.lit(column), "cicid", "admission_number", "flight_number"), F.lit(1 << 20)) / (1 << 20)
         within = F.when(F.col("_rows") * many > F.col("_all"), spread).otherwise(0.5)
         slice_number = F.least(F.floor((F.col("_before") + within * F.col("_rows")) * many / F.col("_all")), F.lit(many - 1))
-        joined = rows.join(counts, (F.col("_tile") == F.col("_in")) & F.col(column).eqNullSafe(F.col("_value")))
+        # One row per tile and value: unless there are very many, the rows stay where they are.
+        joined = rows.join(broadcast_bounded(counts, counts.count()), (F.col("_tile") == F.col("_in")) & F.col(column).eqNullSafe(F.col("_value")))
         rows = joined.select(*FACT_COLUMNS, (F.col("_tile") * many + slice_number).cast("int").alias("_tile"))
     return rows
 

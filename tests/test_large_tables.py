@@ -9,6 +9,7 @@ import pytest
 from starforge.operators.changes import delivery_drift
 from starforge.plans import refresh
 from starforge.schemas import ARRIVALS_SCHEMA, FACT_SCHEMA
+from starforge.sinks.layout import tiled
 from starforge.sinks.parquet import read_fact, write_fact_partitioned
 
 
@@ -52,3 +53,11 @@ def test_merge_leaves_kept_rows_where_they_are(spark, large, scratch, monkeypatc
     merged = {(row.cicid, row.entry_year, row.entry_month) for row in read_fact(spark, f"{scratch}/fact").collect()}
     assert merged == {(1, 2016, 1), (None, 2016, 1), (3, 2016, 2), (2, 2016, 3), (4, 2016, 3), (5, 2016, 1)}
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_rows_are_tiled_where_they_are(spark, large, scratch, capsys):
+    fact_rows(spark, *[(n, 2016, n % 3) for n in range(9)]).write.parquet(f"{scratch}/rows")
+    rows = tiled(spark.read.schema(FACT_SCHEMA).parquet(f"{scratch}/rows"), ["cicid"], [3])
+    assert sorted((row["cicid"], row["_tile"]) for row in rows.collect()) == [(n, n // 3) for n in range(9)]
+    rows.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
