@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.schemas import FACT_PARTITION_COLUMNS, FACT_SCHEMA
+from starforge.session import few_listing_tasks
 from starforge.sinks.journal import FILE, Replacement, finish_pending, journal_path, replace_together, stage
 from starforge.sinks.parquet import fact_partition_counts
 
@@ -15,7 +16,8 @@ _FILES = "path string, modificationTime timestamp, length long, content binary,
 
 def fact_files(spark: SparkSession, path: str) -> DataFrame:
     """The fact's data files: partition columns, folder and length. Only listed, not read."""
-    files = spark.read.format("binaryFile").schema(_FILES).option("basePath", path).option("pathGlobFilter", "*.parquet").load(path)
+    with few_listing_tasks(spark):
+        files = spark.read.format("binaryFile").schema(_FILES).option("basePath", path).option("pathGlobFilter", "*.parquet").load(path)
     return files.select(*FACT_PARTITION_COLUMNS, F.regexp_replace("path", "/[^/]*$", "").alias("folder"), "length")
 
 
@@ -39,7 +41,8 @@ def compact_fact(spark: SparkSession, path: str, max_mb: int = 128) -> DataFrame
     # Merged files are smaller together, so a partition may then need fewer.
     while (folders := scattered_folders(spark, path, max_mb)) and (before is None or sum(f["files"] for f in folders) < before):
         before = sum(f["files"] for f in folders)
-        rows = spark.read.schema(FACT_SCHEMA).option("basePath", path).parquet(*[f["folder"] for f in folders])
+        with few_listing_tasks(spark):
+            rows = spark.read.schema(FACT_SCHEMA).option("basePath", path).parquet(*[f["folder"] for f in folders])
         split = {f["folder"]: f["needed"] for f in folders if f["needed"] > 1}
         file = F.lit(0)
         if split:

@@ -9,6 +9,7 @@ import pytest
 from starforge.operators.changes import delivery_drift
 from starforge.plans import refresh
 from starforge.schemas import ARRIVALS_SCHEMA, FACT_SCHEMA
+from starforge.sinks.compaction import fact_files
 from starforge.sinks.layout import tiled
 from starforge.sinks.parquet import read_fact, write_fact_partitioned
 
@@ -27,6 +28,25 @@ def fact_rows(spark, *rows):
     return spark.createDataFrame([tuple(row.get(c) for c in FACT_SCHEMA.names) for row in named], FACT_SCHEMA)
 
 
+def test_a_fact_of_many_folders_is_listed_by_few_tasks(spark, scratch):
+    # Made-up ports.
+    ports = [tuple({"entry_year": 2016, "entry_month": 1, "port_code": f"P{n}"}.get(c) for c in FACT_SCHEMA.names) for n in range(60)]
+    write_fact_partitioned(spark.createDataFrame(ports, FACT_SCHEMA).coalesce(1), f"{scratch}/fact")
+    setting, context = "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext
+    before = spark.conf.get(setting)
+    for name, opened in (("read", read_fact), ("files", fact_files)):
+        context.setJobGroup(f"{scratch}-{name}", "listing")
+        try:
+            found = opened(spark, f"{scratch}/fact")
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        status = context.statusTracker()
+        stages = [stage for job in status.getJobIdsForGroup(f"{scratch}-{name}") for stage in status.getJobInfo(job).stageIds]
+        assert stages and all(status.getStageInfo(stage).numTasks <= 4 * context.defaultParallelism for stage in stages)
+        assert found.count() == 60
+    assert spark.conf.get(setting) == before
+
+
 def test_drift_groups_numbers_as_numbers(spark, capsys):
     # Made-up records: the second month has one number less and one more that is no number.
     values = {1.0: [0.0, -0.0, 2.0, None], 2.0: [0.0, 0.0, float("nan"), None]}
